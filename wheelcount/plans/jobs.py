@@ -17,10 +17,14 @@ from wheelcount.operators import daily as daily_ops
 from wheelcount.operators import exports as export_ops
 from wheelcount.operators import hourly as hourly_ops
 from wheelcount.operators import models, ordering, profiles, records, registry, repair, reports
+from wheelcount.plans import storage
 from wheelcount.plans.tables import CounterTables
+from wheelcount.session import new_run_folder
+from wheelcount.sources import snapshot
 from wheelcount.sources.landed import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 31, 23, 0, 0)
+DEFAULT_SNAPSHOT_AT = dt.datetime(2026, 10, 1, 0, 0, 0)
 
 
 def _tables(spark: SparkSession, folder: str) -> CounterTables:
@@ -373,3 +377,75 @@ def counter_drift_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Dates where a site's direction share or level shifts lastingly."""
     t = _tables(spark, folder)
     return models.counter_drift_detection(t.repaired_daily, t.sites)
+
+
+# Saved tables ----------------------------------------------------------------
+
+
+def ingest_site_feeds(
+    spark: SparkSession,
+    folder: str,
+    sites: list[str] | None = None,
+    table_folder: str | None = None,
+) -> DataFrame:
+    """Whole ingest: clean, quarantine, deduplicate and save the hourly table per site.
+
+    Without ``table_folder`` the table is written to a new folder below the
+    session's shared checkpoint folder.
+    """
+    target = table_folder or new_run_folder(spark, "hourly-table")
+    return storage.ingest_site_feeds(spark, folder, target, sites)
+
+
+def read_site_snapshot(
+    spark: SparkSession,
+    folder: str,
+    sites: list[str] | None = None,
+    table_folder: str | None = None,
+) -> DataFrame:
+    """The saved hourly rows of the chosen sites, deduplicated again.
+
+    Without ``table_folder`` a fresh save of the landed data is made first.
+    """
+    registry_rows = read_table(spark, folder, "counter_sites")
+    chosen = registry.select_sites(spark, registry_rows, sites)
+    ids = None if sites is None else [r["site_id"] for r in chosen.select("site_id").collect()]
+    if table_folder is None:
+        table_folder = new_run_folder(spark, "hourly-table")
+        storage.ingest_site_feeds(spark, folder, table_folder)
+    return snapshot.read_site_snapshot(spark, table_folder, ids)
+
+
+def site_freshness(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Whether each registered site's hourly data is stale at ``as_of``."""
+    t = _tables(spark, folder)
+    return snapshot.site_freshness(t.hourly, t.sites, as_of)
+
+
+def refresh_stale_sites(
+    spark: SparkSession,
+    folder: str,
+    snapshot_at: dt.datetime = DEFAULT_SNAPSHOT_AT,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    table_folder: str | None = None,
+) -> DataFrame:
+    """Snapshot as landed by ``snapshot_at``; reload only the sites stale at ``as_of``."""
+    target = table_folder or new_run_folder(spark, "hourly-table")
+    return storage.refresh_stale_sites(spark, folder, target, snapshot_at, as_of)
+
+
+def resume_ingest_after_stop(
+    spark: SparkSession,
+    folder: str,
+    steps_per_run: int = 5,
+    table_folder: str | None = None,
+) -> DataFrame:
+    """Incremental ingest in landing order, stopped after every ``steps_per_run`` exports and restarted.
+
+    Each run starts from the committed progress only, as a restarted job
+    would; the final saved table is returned.
+    """
+    target = table_folder or new_run_folder(spark, "incremental-table")
+    while storage.IncrementalIngest(spark, folder, target).run(max_steps=steps_per_run):
+        pass
+    return storage.IncrementalIngest(spark, folder, target).saved_hourly()

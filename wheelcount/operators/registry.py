@@ -38,11 +38,20 @@ def site_name_keys(sites: DataFrame) -> DataFrame:
     )
 
 
+def resolve_typed_names(sites: DataFrame, typed: DataFrame) -> DataFrame:
+    """Resolve a ``name`` column of typed names: one row per (name, matching site).
+
+    A name matching nothing gets a null ``site_id``. The registry side is one
+    row per site, so the join broadcasts it once AQE sees its size.
+    """
+    keyed = typed.select("name").distinct().withColumn("key", folded_name(F.col("name")))
+    return keyed.join(site_name_keys(sites), "key", "left").select("name", "site_id").distinct()
+
+
 def resolve_site_names(spark: SparkSession, sites: DataFrame, names: list[str]) -> DataFrame:
     """One row per (name, matching site); a name matching nothing gets a null ``site_id``."""
     typed = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string")
-    keyed = typed.withColumn("key", folded_name(F.col("name")))
-    return keyed.join(site_name_keys(sites), "key", "left").select("name", "site_id").distinct()
+    return resolve_typed_names(sites, typed)
 
 
 class UnknownSiteError(ValueError):

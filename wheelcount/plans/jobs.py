@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wheelcount.operators import daily as daily_ops
 from wheelcount.operators import exports as export_ops
 from wheelcount.operators import hourly as hourly_ops
-from wheelcount.operators import models, ordering, profiles, records, registry, repair, reports
+from wheelcount.operators import correlation, models, ordering, profiles, records, registry, repair, reports
 from wheelcount.plans import storage
 from wheelcount.plans.tables import CounterTables
 from wheelcount.session import new_run_folder
@@ -346,6 +346,27 @@ def trend_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trend_series(_tables(spark, folder).rolling_yearly)
 
 
+def site_daily_correlation(spark: SparkSession, folder: str, min_days: int = 30) -> DataFrame:
+    """Pearson correlation of repaired daily totals for every pair of sites."""
+    return correlation.site_daily_correlation(_tables(spark, folder).repaired, min_days)
+
+
+def site_report_tables(
+    spark: SparkSession,
+    folder: str,
+    table_folder: str | None = None,
+    report_folder: str | None = None,
+) -> DataFrame:
+    """Whole reporting job: save the hourly table, write the five published tables.
+
+    Without folders, both are new folders below the session's shared
+    checkpoint folder. Returns the written repaired daily table.
+    """
+    tables_at = table_folder or new_run_folder(spark, "hourly-table")
+    reports_at = report_folder or new_run_folder(spark, "site-reports")
+    return storage.publish_site_reports(spark, folder, tables_at, reports_at)
+
+
 # Registry ------------------------------------------------------------------
 
 

@@ -30,9 +30,16 @@ from wheelcount.sources.landed import LandedFeeds, read_landed
 class CounterTables:
     """Lazy tables derived from one set of landed feeds."""
 
-    def __init__(self, spark: SparkSession, feeds: LandedFeeds):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feeds: LandedFeeds,
+        saved_hourly: DataFrame | None = None,
+    ):
+        """``saved_hourly`` (a saved hourly table) replaces the hourly table derived from ``feeds``."""
         self.spark = spark
         self.feeds = feeds
+        self.saved_hourly = saved_hourly
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CounterTables":
@@ -58,6 +65,8 @@ class CounterTables:
 
     @cached_property
     def hourly(self) -> DataFrame:
+        if self.saved_hourly is not None:
+            return self.saved_hourly
         return hourly_ops.hourly_readings(self.clean)
 
     @cached_property

@@ -243,9 +243,13 @@ def export_revisions(feeds: LandedFeeds) -> DataFrame:
             )
         )
     )
-    per_hour = readings.groupBy("site_id", "export_id", "ts").agg(
-        F.sort_array(F.collect_list(F.struct(*MEASURES))).alias("readings"),
-        F.sum("total").alias("hour_total"),
+    # Copies of one reading collapse to a count first, so an hour's list holds its distinct readings only.
+    distinct_readings = readings.groupBy("site_id", "export_id", "ts", *MEASURES).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    per_hour = distinct_readings.groupBy("site_id", "export_id", "ts").agg(
+        F.sort_array(F.collect_list(F.struct(*MEASURES, "copies"))).alias("readings"),
+        F.sum(F.col("total") * F.col("copies")).alias("hour_total"),
     )
     sites = feeds.sites.select("site_id", "dataset_code").join(pair_exports, "dataset_code")
     old = per_hour.join(

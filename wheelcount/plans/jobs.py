@@ -76,9 +76,16 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     return _tables(spark, folder).clean
 
 
-def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Current records that cannot be cleaned, with the first reason."""
-    return _tables(spark, folder).quarantine
+def quarantine_bad_records(spark: SparkSession, folder: str, table_folder: str | None = None) -> DataFrame:
+    """Current records that cannot be cleaned, with the first reason, saved to their own table.
+
+    The quarantine is written below ``table_folder`` (by default a new folder
+    below the session's shared checkpoint folder) and read back; clean
+    outputs are built from the good records only and never read it.
+    """
+    target = table_folder or new_run_folder(spark, "quarantine-table")
+    snapshot.write_quarantine(_tables(spark, folder).quarantine, target)
+    return snapshot.read_quarantine(spark, target)
 
 
 def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,10 +100,24 @@ class LandedFeeds:
         return LandedFeeds(self.sites, exports, records)
 
 
+def spread_records(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Spread records over the cluster when the scan yields fewer splits than there are cores.
+
+    Parsing the JSON text is the heaviest per-row step. A landed file written
+    as one unsplittable row group scans as a single task; hashing it on its
+    key first lets every core parse. A scan with enough splits (any large
+    landing) is left as it is, so big inputs pay no extra shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "export_id", "line_no")
+
+
 def read_landed(spark: SparkSession, folder: str) -> LandedFeeds:
     """Read the registry, the fetch log and the landed records below ``folder``."""
     return LandedFeeds(
         sites=read_table(spark, folder, "counter_sites"),
         exports=read_table(spark, folder, "feed_exports"),
-        records=read_table(spark, folder, "feed_records"),
+        records=spread_records(spark, read_table(spark, folder, "feed_records")),
     )

@@ -12,13 +12,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wheelcount.session import cut_lineage
+
 READING_KEY = ["site_id", "ts", "total", "dir_a", "dir_b"]
 
 
 def with_position(hourly: DataFrame) -> DataFrame:
-    """Hourly readings with their 1-based position within the site by (ts, total, dir_a, dir_b)."""
-    order = Window.partitionBy("site_id").orderBy("ts", "total", "dir_a", "dir_b")
-    return hourly.select(*READING_KEY, F.row_number().over(order).cast("long").alias("position"))
+    """Hourly readings with their 1-based position within the site by (ts, total, dir_a, dir_b).
+
+    A window per site would put a whole site into one task. Instead the rows
+    are range-partitioned on the full key, so a dominant site spans many
+    tasks, and sorted within each task; a row's position is its index among
+    its site's rows in its task plus the number of the site's rows in earlier
+    tasks. Those per-(site, task) counts form a table of at most (tasks +
+    sites) rows, the only thing a window runs over.
+    """
+    spark = hourly.sparkSession
+    located = (
+        hourly.select(*READING_KEY)
+        .repartitionByRange(*READING_KEY)
+        .sortWithinPartitions(*READING_KEY)
+        .select(
+            *READING_KEY,
+            F.spark_partition_id().alias("part"),
+            F.monotonically_increasing_id().alias("row_id"),
+        )
+    )
+    # Fix the task of every row once, so the counts and the rows agree on it.
+    located = cut_lineage(located, spark)
+    per_task = located.groupBy("site_id", "part").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("first_row_id")
+    )
+    earlier = Window.partitionBy("site_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        "site_id", "part", "first_row_id", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset")
+    )
+    return located.join(offsets, ["site_id", "part"]).select(
+        *READING_KEY,
+        (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).cast("long").alias("position"),
+    )
 
 
 def order_readings(hourly: DataFrame) -> DataFrame:

@@ -167,13 +167,23 @@ def site_coverage(hourly: DataFrame, daily: DataFrame, sites: DataFrame) -> Data
 def reading_gaps(hourly: DataFrame) -> DataFrame:
     """Stretches of missing hours between consecutive distinct readings of a site.
 
-    One window over each site's distinct hours pairs every hour with the next;
-    a site's history is one hour per row, so the window partition is bounded
-    by the length of its history, not by the volume landed.
+    A site's distinct hours are cut into calendar months: a window per
+    (site, month) pairs each hour with the next one in its month, and the
+    last hour of each month is paired with the first hour of the site's next
+    month with data through a table of one row per (site, month). No window
+    holds more than one month of one site, however long its history.
     """
-    hours = hourly.select("site_id", "ts").distinct()
-    nxt = Window.partitionBy("site_id").orderBy("ts")
-    pairs = hours.withColumn("next_ts", F.lead("ts").over(nxt)).where(F.col("next_ts").isNotNull())
+    hours = hourly.select("site_id", "ts").distinct().withColumn("chunk", F.date_trunc("month", "ts"))
+    in_month = Window.partitionBy("site_id", "chunk").orderBy("ts")
+    within = hours.select("site_id", "ts", F.lead("ts").over(in_month).alias("next_ts"))
+    edges = hours.groupBy("site_id", "chunk").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    next_month = Window.partitionBy("site_id").orderBy("chunk")
+    across = edges.select(
+        "site_id", F.col("last_ts").alias("ts"), F.lead("first_ts").over(next_month).alias("next_ts")
+    )
+    pairs = within.unionByName(across).where(F.col("next_ts").isNotNull())
     gap_start = F.col("ts") + F.expr("INTERVAL 1 HOUR")
     gap_end = F.col("next_ts") - F.expr("INTERVAL 1 HOUR")
     return (

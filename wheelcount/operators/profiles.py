@@ -75,13 +75,13 @@ def _anchored_repaired(anchored: DataFrame, repaired: DataFrame) -> DataFrame:
     )
 
 
-def weekday_profile_reference(anchored: DataFrame, repaired: DataFrame) -> DataFrame:
+def anchored_weekday_profile(anchored: DataFrame, repaired: DataFrame) -> DataFrame:
     """Weekday profile over the midnight-anchored table: a day counts once per midnight reading."""
     rows = _anchored_repaired(anchored, repaired).where(F.col("weekday").isNotNull())
     return weekday_profile(rows)
 
 
-def monthly_profile_reference(anchored: DataFrame, repaired: DataFrame) -> DataFrame:
+def anchored_monthly_profile(anchored: DataFrame, repaired: DataFrame) -> DataFrame:
     """Monthly profile over the midnight-anchored table: a day counts once per midnight reading."""
     rows = _anchored_repaired(anchored, repaired).where(F.col("month").isNotNull())
     return monthly_profile(rows)

@@ -240,16 +240,16 @@ def monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _tables(spark, folder).monthly_profile
 
 
-def weekday_profile_reference(spark: SparkSession, folder: str) -> DataFrame:
+def anchored_weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday profile through the midnight-anchored daily table."""
     t = _tables(spark, folder)
-    return profiles.weekday_profile_reference(t.anchored, t.repaired)
+    return profiles.anchored_weekday_profile(t.anchored, t.repaired)
 
 
-def monthly_profile_reference(spark: SparkSession, folder: str) -> DataFrame:
+def anchored_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly profile through the midnight-anchored daily table."""
     t = _tables(spark, folder)
-    return profiles.monthly_profile_reference(t.anchored, t.repaired)
+    return profiles.anchored_monthly_profile(t.anchored, t.repaired)
 
 
 def rolling_yearly_sum(spark: SparkSession, folder: str) -> DataFrame:

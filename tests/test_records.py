@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from builders import export, site, write_landed
+from builders import export, reading, site, write_landed
 from conftest import assert_same_rows
 from wheelcount.plans import jobs
 
@@ -112,3 +112,25 @@ def test_export_audit_covers_every_fetch(spark, landed):
     assert (current["records"], current["good_records"], current["bad_records"]) == (16, 6, 10)
     assert current["is_current"] and not audit[10]["is_current"] and not audit[12]["is_current"]
     assert audit[30]["site_id"] is None and audit[30]["good_records"] is None
+
+
+def test_anchored_profiles_follow_midnight_readings(spark, tmp_path):
+    s = site(5, repair=False)
+    # Made-up readings: 1 March has one midnight reading, 2 March two different ones, 3 March none.
+    readings = [
+        (dt.datetime(2021, 3, 1, 0), 2),
+        (dt.datetime(2021, 3, 1, 8), 10),
+        (dt.datetime(2021, 3, 2, 0), 3),
+        (dt.datetime(2021, 3, 2, 0), 4),
+        (dt.datetime(2021, 3, 2, 8), 20),
+        (dt.datetime(2021, 3, 3, 8), 40),
+    ]
+    records = [(s[3], 50, n, reading(s, ts, total)) for n, (ts, total) in enumerate(readings)]
+    folder = write_landed(spark, str(tmp_path), [s], [export(50, s[3], dt.datetime(2021, 3, 4))], records)
+
+    plain = jobs.monthly_profile(spark, folder).collect()
+    assert [(r["total_crossings"], r["month_name"]) for r in plain] == [(12 + 27 + 40, "March")]
+    anchored = jobs.anchored_monthly_profile(spark, folder).collect()
+    assert [r["total_crossings"] for r in anchored] == [12 + 2 * 27]
+    weekdays = {r["weekday"]: r["total_crossings_mean"] for r in jobs.anchored_weekday_profile(spark, folder).collect()}
+    assert weekdays == {0: 12.0, 1: 27.0}

@@ -30,7 +30,7 @@ from .common import text_chunks, words_of
 #: What begins and ends a text; no word holds a blank.
 START, END = b" ", b"\n"
 #: Characters of text counted or scored at once, and bytes of text for each part of a model.
-CHUNK, PART_BYTES = 24_000_000, 24_000_000
+CHUNK, PART_BYTES = 12_000_000, 8_000_000
 #: Documents looked at, at most, to see which words begin very many pairs. It only shares out work.
 LOOKED_AT = 2_000
 
@@ -196,7 +196,7 @@ def _merge_pairs(model: Model) -> Callable:
         keys, first, second = keys[starts], first[order[starts]], second[order[starts]]
         file = _store(model.folder, {"once": keys[n == 1], "more": keys[n > 1], "n": n[n > 1]})
         # For each word: its pairs' total, how many of them came once, twice and more often; words before it.
-        about = np.zeros((2 * len(n), 5), dtype=np.int64)
+        about = np.zeros((2 * len(n), 5), dtype=np.uint32)  # a part has far fewer than 2**32 tokens
         about[: len(n), 0] = n
         about[np.arange(len(n)), np.minimum(n, 3)] = 1
         about[len(n) :, 4] = 1

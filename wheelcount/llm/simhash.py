@@ -50,7 +50,7 @@ def close_fingerprints(nodes: DataFrame, max_bits: int = 3, segments: int = 2) -
 
     ``nodes`` has a ``fingerprint`` (64 bits in a long), each once, and a ``node`` to name it by.
     A pair comes once for each segment that finds it. More segments mean fewer lookups for a
-    fingerprint and more candidates for each; two suit some thousands to many billions.
+    fingerprint and more candidates for each; two, the least, suit thousands to many billions.
     """
     edges = [64 * i // segments for i in range(segments + 1)]
     parts = F.array(*(

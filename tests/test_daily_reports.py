@@ -12,6 +12,7 @@ import pytest
 from builders import daily_feed
 from conftest import assert_same_rows
 from test_repair import brute_repair, made_up_history
+from wheelcount.operators import models, profiles
 from wheelcount.plans import jobs
 
 FLAGS = {1: True, 2: True, 3: False}
@@ -172,3 +173,26 @@ def test_site_daily_correlation(spark, folder, repaired):
     for key, (days, r) in expected.items():
         assert rows[key]["days"] == days
         assert _close(rows[key]["r"], r)
+
+
+def test_holidays_are_a_weekday_of_their_own(spark):
+    days = spark.sql("""
+        select 1L site_id, date'2021-03-01' + cast(id as int) date, cast((id % 7) as int) weekday, 2021 year, 10 + id total
+        from range(14) union all select 2L, date'2021-03-01', 0, 2021, 5L""")
+    regions = spark.createDataFrame([(1, 9)], "site_id long, region_id long")
+    holidays = spark.sql("select 9L region_id, date'2021-03-01' date from range(2)")  # entered twice
+    rows = {(r.site_id, r.weekday): r for r in profiles.holiday_adjusted_profile(days, regions, holidays).collect()}
+    assert (rows[1, 7].day_name, rows[1, 7].days, rows[1, 7].total_crossings_mean) == ("Holiday", 1, 10)
+    assert (rows[1, 0].day_name, rows[1, 0].days, rows[1, 0].total_crossings_mean) == ("Monday", 1, 17)
+    assert rows[1, 0].total_crossings_std is None and rows[1, 1].days == 2
+    assert rows[2, 0].days == 1 and (2, 7) not in rows
+
+
+def test_expected_model_ignores_days_without_traffic(spark):
+    days = spark.sql("""
+        select 1L site_id, date'2020-01-01' + cast(id as int) date, if(id % 5 = 0, 0L, 100L) total,
+               'observed' repair_status from range(400)""")
+    fitted = models.expected_daily_model(days).collect()
+    assert all(r.trained == (r.total != 0) for r in fitted)
+    assert all(abs(r.expected - 100) < 1 for r in fitted)
+    assert all(abs(r.forecast - 100) < 1 for r in models.forecast_daily_totals(days).collect())

@@ -8,7 +8,8 @@ import pytest
 
 from builders import export, reading, site, write_landed
 from conftest import assert_same_rows
-from wheelcount.plans import jobs
+from wheelcount.plans import jobs, storage
+from wheelcount.sources.landed import read_landed
 
 S1 = site(1)
 S2 = site(2, repair=False)
@@ -31,6 +32,12 @@ CURRENT = [
     (13, '{"date":"2021-03-01T04:00:00","s1_total":"2","s1_north":"1","s1_south":"1 2"}', "bad_dir_b"),
     (14, '{"date":"2021-03-01T04:00:00","s1_total":"abc","s1_north":"x"}', "bad_total"),
     (15, "[1, 2, 3]", "not_json"),
+    (16, '{"date":"2021-03-01T05:00:00","s1_total":"2"} trailing', "not_json"),
+    (17, '{"date":"2021-03-01T05:00:00","s1_total":"2"}{"a":1}', "not_json"),
+    (18, "{'date':'2021-03-01T05:00:00','s1_total':'2'}", "not_json"),
+    (19, '{"date":"2021-03-01T05:00:00\\n","s1_total":"2"}', "bad_date"),
+    (20, '{"date":"2021-03-01T05:00:00","s1_total":"2\\n"}', "bad_total"),
+    (21, '{"date":"2021-03-01T05:00:00","s1_total":1e2,"s1_north":"at: 1.5, x"}', "bad_total"),
 ]
 
 # Zero-filled clean readings expected from the good lines above: line -> (ts, total, dir_a, dir_b).
@@ -53,6 +60,7 @@ def landed(spark, tmp_path_factory):
         export(12, S1[3], dt.datetime(2021, 3, 3, 6), status="failed"),  # newer but failed
         export(20, S2[3], dt.datetime(2021, 3, 2, 6)),
         export(30, "ds-unclaimed", dt.datetime(2021, 3, 2, 6)),
+        export(40, S1[3], dt.datetime(2021, 2, 1, 6), status="failed"),  # landed no record
     ]
     records = [(S1[3], 11, n, text) for n, text, _ in CURRENT]
     records += [(S1[3], 10, 0, '{"date":"2021-02-28T00:00:00","s1_total":"99"}')]
@@ -107,7 +115,7 @@ def test_unclaimed_dataset_is_listed(spark, landed):
 
 def test_export_audit_covers_every_fetch(spark, landed):
     audit = {r["export_id"]: r for r in jobs.export_audit(spark, landed).collect()}
-    assert set(audit) == {10, 11, 12, 20, 30}
+    assert set(audit) == {10, 11, 12, 20, 30, 40}
     current = audit[11]
     assert (current["records"], current["good_records"], current["bad_records"]) == (16, 6, 10)
     assert current["is_current"] and not audit[10]["is_current"] and not audit[12]["is_current"]
@@ -134,3 +142,37 @@ def test_anchored_profiles_follow_midnight_readings(spark, tmp_path):
     assert [r["total_crossings"] for r in anchored] == [12 + 2 * 27]
     weekdays = {r["weekday"]: r["total_crossings_mean"] for r in jobs.anchored_weekday_profile(spark, folder).collect()}
     assert weekdays == {0: 12.0, 1: 27.0}
+
+
+def test_numbers_keep_their_text(spark, landed):
+    texts = {r["line_no"]: r for r in jobs.parse_feed_records(spark, landed).where("export_id = 11").collect()}
+    assert texts[21]["total_text"] == "1e2"
+    assert texts[21]["dir_a_text"] == "at: 1.5, x"
+    assert texts[1]["dir_b_text"] == "9"
+
+
+def test_audit_of_a_registered_fetch_without_records(spark, landed):
+    (row,) = jobs.export_audit(spark, landed).where("export_id = 40").collect()
+    assert (row["site_id"], row["records"], row["good_records"], row["bad_records"]) == (1, 0, 0, 0)
+    assert row["distinct_hours"] == 0 and row["min_ts"] is None
+
+
+def test_direction_balance_per_hour(spark, tmp_path):
+    one_way = (*S2[:6], None, *S2[7:])
+    records = [
+        (S1[3], 1, n, reading(S1, dt.datetime(2021, 3, day, hour), 99, a, b))
+        for n, (day, hour, a, b) in enumerate([(1, 7, 3, 1), (2, 7, 5, 1), (1, 8, 0, 0)])
+    ]
+    records.append((S2[3], 2, 0, reading(S2, dt.datetime(2021, 3, 1, 7), 4, 4)))
+    exports = [export(1, S1[3], dt.datetime(2021, 4, 1)), export(2, S2[3], dt.datetime(2021, 4, 1))]
+    folder = write_landed(spark, str(tmp_path), [S1, one_way], exports, records)
+    rows = [tuple(r) for r in jobs.hourly_direction_balance(spark, folder).orderBy("hour").collect()]
+    assert rows == [(1, 2021, 7, 8, 2, 0.8, 0.2), (1, 2021, 8, 0, 0, None, None)]
+
+
+def test_loading_an_export_filters_the_scan(spark, landed):
+    feeds = read_landed(spark, landed)
+    rows = storage.of_exports(feeds.records, feeds.exports.where("export_id = 20"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(export_id,20)" in plan or "In(export_id, [20])" in plan
+    assert "Join" not in plan and rows.count() == 1

@@ -15,17 +15,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wall-clock time as delivered: date, 'T' or one space, time, optional 1-6 digit fraction.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # A count given as text: optional blanks around an optional minus sign and digits.
-COUNT_PATTERN = r"^ *-?[0-9]+ *$"
+COUNT_PATTERN = r"^ *-?[0-9]+ *\z"
 
-RECORD_MAP_TYPE = "map<string,string>"
+RECORD_LIST_TYPE = "array<map<string,string>>"
+
+# A bare JSON number before a comma or brace, with whole strings after it, so outside any string.
+BARE_NUMBER = (
+    r"(?<=[:\s])(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    r"(?=\s*[,}](?:[^\"]*\"[^\"]*\")*[^\"]*\z)"
+)
 
 
 def record_map(record: Column) -> Column:
-    """The record's keys and values; null unless the text is one JSON object."""
-    return F.from_json(record, RECORD_MAP_TYPE)
+    """The record's keys and values; null unless the text is one JSON object and nothing more.
+
+    A parser stops at the end of the first object. Read as the only element of a
+    list, an object with anything after it is malformed or not alone. Numbers with a
+    fraction or exponent are quoted first, as the parser would write them anew.
+    """
+    as_written = F.when(
+        record.rlike(r":\s*-?[0-9]+[.eE]"), F.regexp_replace(record, BARE_NUMBER, '"$1"')
+    ).otherwise(record)
+    objects = F.from_json(
+        F.concat(F.lit("["), as_written, F.lit("]")), RECORD_LIST_TYPE, {"allowSingleQuotes": "false"}
+    )
+    return F.when(record.rlike(r"\}\s*\z") & (F.size(objects) == 1), objects[0])
 
 
 def record_value(fields: Column, key: Column) -> Column:

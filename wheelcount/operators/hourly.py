@@ -107,6 +107,25 @@ def hour_of_day_profile(hourly: DataFrame) -> DataFrame:
     )
 
 
+def hourly_direction_balance(hourly: DataFrame, sites: DataFrame) -> DataFrame:
+    """Share of each direction per site, year and hour of day, for sites that count both directions.
+
+    Shares are null where neither direction counted anyone.
+    """
+    two_way = sites.where("a_column is not null and b_column is not null").select("site_id")
+    sums = (
+        hourly.join(two_way, "site_id", "left_semi")
+        .groupBy("site_id", F.year("ts").alias("year"), F.hour("ts").alias("hour"))
+        .agg(F.sum("dir_a").alias("dir_a"), F.sum("dir_b").alias("dir_b"))
+    )
+    both = F.col("dir_a") + F.col("dir_b")
+    return sums.select(
+        "*",
+        F.when(both != 0, F.col("dir_a") / both).alias("a_share"),
+        F.when(both != 0, F.col("dir_b") / both).alias("b_share"),
+    )
+
+
 def hour_sums(hourly: DataFrame) -> DataFrame:
     """Total per site and hour, adding up both readings of a repeated hour."""
     return hourly.groupBy("site_id", "ts").agg(F.sum("total").alias("total"))
@@ -195,7 +214,7 @@ def reading_gaps(hourly: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_hours(hourly: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def approx_distinct_hours(hourly: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of each site's distinct hours, in one pass with mergeable sketches."""
     return hourly.groupBy("site_id").agg(
         F.approx_count_distinct("ts", rsd=relative_error).cast("double").alias("approx_hours")

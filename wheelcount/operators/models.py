@@ -97,7 +97,8 @@ def expected_daily_model(daily: DataFrame) -> DataFrame:
 
     Columns: ``site_id, date, total, expected, residual, trained``.
     """
-    trained = F.col("repair_status") == OBSERVED
+    # Sites whose outages are not repaired keep them as observed days without traffic.
+    trained = (F.col("repair_status") == OBSERVED) & (F.col("total") != 0)
     days = daily.select("site_id", "date", "total", trained.alias("trained"))
     model = fit_daily_model(days.where("trained"))
     return predict(days, model).select(
@@ -113,12 +114,12 @@ def expected_daily_model(daily: DataFrame) -> DataFrame:
 def forecast_daily_totals(daily: DataFrame, horizon: int = 28) -> DataFrame:
     """Forecast of each site's daily totals for the ``horizon`` days after its last day.
 
-    The model is fitted on the whole repaired history; forecasts are never
-    negative. Columns: ``site_id, date, horizon, forecast``.
+    The model is fitted on the repaired history without days of no traffic, which
+    are outages; forecasts are never negative. Columns: ``site_id, date, horizon, forecast``.
     """
     if horizon < 1:
         raise ValueError(f"horizon must be at least 1, got {horizon}")
-    model = fit_daily_model(daily.select("site_id", "date", "total"))
+    model = fit_daily_model(daily.where("total <> 0").select("site_id", "date", "total"))
     last = daily.groupBy("site_id").agg(F.max("date").alias("last_date"))
     ahead = last.select(
         "site_id",

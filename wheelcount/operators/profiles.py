@@ -46,6 +46,34 @@ def weekday_profile(daily: DataFrame) -> DataFrame:
     )
 
 
+def holiday_adjusted_profile(daily: DataFrame, site_regions: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Weekday profile per site and year in which public holidays are a day of their own.
+
+    A holiday of the site's region has weekday 7 and the name ``Holiday``, whatever day it
+    falls on; several entries for a date count once. A site without a region has none.
+    """
+    off = site_regions.join(holidays, "region_id").select("site_id", "date", F.lit(True).alias("off")).distinct()
+    return (
+        daily.join(off, ["site_id", "date"], "left")
+        .withColumn("weekday", F.when(F.col("off"), F.lit(7)).otherwise(F.col("weekday")).cast("int"))
+        .groupBy("site_id", "weekday", "year")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg("total").alias("total_crossings_mean"),
+            F.stddev_samp("total").alias("total_crossings_std"),
+        )
+        .select(
+            "site_id",
+            "weekday",
+            "year",
+            F.when(F.col("weekday") == 7, F.lit("Holiday")).otherwise(weekday_name(F.col("weekday"))).alias("day_name"),
+            "days",
+            "total_crossings_mean",
+            "total_crossings_std",
+        )
+    )
+
+
 def monthly_profile(daily: DataFrame) -> DataFrame:
     """Sum and mean (over days present) of daily totals per site, month and year."""
     return (

@@ -169,7 +169,6 @@ def export_audit(feeds: LandedFeeds) -> DataFrame:
     good = F.col("reason").isNull()
     per_export = classified.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.min("site_id").alias("site_id"),
         F.count(F.when(good, F.lit(1))).alias("good_records"),
         F.count(F.when(~good, F.lit(1))).alias("bad_records"),
         F.count_distinct(F.when(good, F.col("ts"))).alias("distinct_hours"),
@@ -182,6 +181,7 @@ def export_audit(feeds: LandedFeeds) -> DataFrame:
     registered = F.col("site_id").isNotNull()
     return (
         feeds.exports.select("export_id", "status")
+        .join(layouts.select("export_id", "site_id"), "export_id", "left")
         .join(per_export, "export_id", "left")
         .join(current, "export_id", "left")
         .select(
@@ -190,9 +190,10 @@ def export_audit(feeds: LandedFeeds) -> DataFrame:
             "status",
             F.coalesce("records", F.lit(0)).cast("long").alias("records"),
             *[
-                F.when(registered, F.col(c)).alias(c)
-                for c in ["good_records", "bad_records", "distinct_hours", "min_ts", "max_ts"]
+                F.when(registered, F.coalesce(c, F.lit(0))).alias(c)
+                for c in ["good_records", "bad_records", "distinct_hours"]
             ],
+            *[F.when(registered, F.col(c)).alias(c) for c in ["min_ts", "max_ts"]],
             F.coalesce("is_current", F.lit(False)).alias("is_current"),
         )
     )

@@ -123,6 +123,12 @@ def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_ops.hour_of_day_profile(_tables(spark, folder).hourly)
 
 
+def hourly_direction_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each direction per site, year and hour of day."""
+    t = _tables(spark, folder)
+    return hourly_ops.hourly_direction_balance(t.hourly, t.sites)
+
+
 def busiest_hours(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """Top hours per site by summed total."""
     return hourly_ops.busiest_hours(_tables(spark, folder).hourly, top)
@@ -235,6 +241,12 @@ def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _tables(spark, folder).weekday_profile
 
 
+def holiday_adjusted_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday profile with the public holidays of each site's region set apart."""
+    regions, holidays = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("site_regions", "holidays"))
+    return profiles.holiday_adjusted_profile(_tables(spark, folder).repaired_daily, regions, holidays)
+
+
 def monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sum and mean per site, month and year: the flagship monthly table."""
     return _tables(spark, folder).monthly_profile

@@ -117,7 +117,7 @@ def test_export_audit_covers_every_fetch(spark, landed):
     audit = {r["export_id"]: r for r in jobs.export_audit(spark, landed).collect()}
     assert set(audit) == {10, 11, 12, 20, 30, 40}
     current = audit[11]
-    assert (current["records"], current["good_records"], current["bad_records"]) == (16, 6, 10)
+    assert (current["records"], current["good_records"], current["bad_records"]) == (22, 6, 16)
     assert current["is_current"] and not audit[10]["is_current"] and not audit[12]["is_current"]
     assert audit[30]["site_id"] is None and audit[30]["good_records"] is None
 

@@ -178,6 +178,145 @@ def test_licences_by_sentences_and_order(spark):
     assert found[3].unmatched == ["as-is", "mit-grant"]
 
 
+APACHE = """Copyright 2020 Some Author
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+APACHE_ASF = """Licensed to the Apache Software Foundation (ASF) under one
+or more contributor license agreements.  See the NOTICE file
+distributed with this work for additional information
+regarding copyright ownership.  The ASF licenses this file
+to you under the Apache License, Version 2.0 (the
+"License"); you may not use this file except in compliance
+with the License."""
+GNU = """Copyright (C) 2020  Some Author
+
+This {thing} is free software{a} you can redistribute it and/or modify
+it under the terms of the GNU {kind}General Public License as published by
+the Free Software Foundation{b} either version {version} of the License, or
+(at your option) any later version.
+
+This {thing} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+GPL3 = GNU.format(thing="program", a=":", kind="", b=",", version="3")
+GPL2 = GNU.format(thing="program", a=";", kind="", b=";", version="2")
+MIT = """MIT License
+
+Copyright (c) 2020 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM."""
+BSD = """Copyright (c) 2020, Some Author
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+{0} Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+{1} Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution."""
+BSD_NAMES = """
+{2} Neither the name of the University nor the names of its contributors
+  may be used to endorse or promote products derived from this software
+  without specific prior written permission."""
+BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+   This product includes software developed by Some Author."""
+GRANT = """Copyright (c) 2020 Some Author
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted"""
+ISC_END = """, provided that the above
+copyright notice and this permission notice appear in all copies."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+GNU_TEXT = """                    GNU {kind}GENERAL PUBLIC LICENSE
+                       Version {dated}
+
+ Copyright (C) Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+
+                     END OF TERMS AND CONDITIONS
+
+            How to Apply These Terms to Your New {things}
+
+    <one line to give the program's name and a brief idea of what it does.>
+"""
+CC_TEXT = "Creative Commons {} 4.0 International Public License\n\nBy exercising the Licensed Rights (defined below), You accept"
+STARS, NUMBERS = "***", ("1.", "2.", "3.")
+
+
+WORDINGS = [
+    ("Apache-2.0", APACHE),
+    ("Apache-2.0", APACHE_ASF),
+    ("Apache-2.0", "    Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n  TERMS AND CONDITIONS"),
+    ("GPL-3.0-or-later", GPL3),
+    ("GPL-3.0-or-later", GPL3.replace("This program", "Some Name")),
+    ("GPL-2.0-or-later", GPL2),
+    ("GPL-2.0-or-later", GPL2.replace("Author\n\n", "Author\n")),
+    ("GPL-2.0-only", GPL2.replace("either version 2 of the License, or\n(at your option) any later version", "version 2")),
+    ("LGPL-2.1-or-later", GNU.format(thing="library", a=";", kind="Lesser ", b=";", version="2.1")),
+    ("LGPL-3.0-or-later", GNU.format(thing="program", a=":", kind="Lesser ", b=",", version="3")),
+    ("AGPL-3.0-or-later", GNU.format(thing="program", a=":", kind="Affero ", b=",", version="3")),
+    ("GPL-3.0-only", GNU_TEXT.format(kind="", dated="3, 29 June 2007", things="Programs") + GPL3),
+    ("GPL-2.0-only", GNU_TEXT.format(kind="", dated="2, June 1991", things="Programs") + GPL2),
+    ("MIT", MIT),
+    ("BSD-2-Clause", BSD.format(*STARS)),
+    ("BSD-2-Clause", BSD.format(*NUMBERS)),
+    ("BSD-3-Clause", (BSD + BSD_NAMES).format(*STARS)),
+    ("BSD-3-Clause", (BSD + BSD_NAMES).format(*NUMBERS)),
+    ("BSD-4-Clause", (BSD + BSD_ADVERTISING + BSD_NAMES).format("1.", "2.", "4.")),
+    ("ISC", GRANT + ISC_END),
+    ("0BSD", GRANT + "."),
+    ("MPL-2.0", MPL),
+    ("MPL-2.0", "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0. To view a copy of this license, visit the site."),
+    ("CC-BY-NC-ND-4.0", CC_TEXT.format("Attribution-NonCommercial-NoDerivatives")),
+    ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"),
+]
+
+
+def test_published_licence_wordings(spark):
+    """Plain, as comments of several languages, and with the lines of each paragraph joined."""
+    forms = []
+    for name, text in WORDINGS:
+        marked = lambda mark, lines=text.split("\n"): "\n".join(f"{mark} {x}".rstrip() for x in lines)
+        forms += [(name, x) for x in (
+            text, text.replace("\n", "\r\n"), "/*\n" + marked(" *") + "\n */\nint x;",
+            *(marked(mark) + "\n\ncode" for mark in ("#", "//", ";;", "--")),
+            "\n\n".join(" ".join(x.split()) for x in text.split("\n\n")),
+        )]
+    found = {r.doc_id: r for r in licenses.scan_licenses(frame(spark, enumerate(text for _, text in forms))).collect()}
+    assert len(found) == len(forms)
+    assert not [(name, text, found[i]) for i, (name, text) in enumerate(forms) if (found[i].licenses, found[i].unmatched) != ([name], [])]
+
+
 @pytest.mark.parametrize("same_key", [False, True])
 def test_shards_fit_their_limit(spark, same_key):
     rows = [(7 if same_key and i % 3 else i, "é" * (i % 90)) for i in range(900)] + [(5000, "x" * 9000), (None, "abc"), (5001, None)]

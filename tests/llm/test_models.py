@@ -99,3 +99,36 @@ def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     assert (rows[4].host, rows[4].path, rows[4].rule) == ("sub.bad.example", "/a", "bad.example/")
     assert (rows[6].path, rows[6].rule, rows[7].rule, rows[8].host, rows[9].path) == ("/ok/1", "bad.example/ok/", None, "", "")
     assert url_filter.judge_urls(pages, []).where("verdict = 'block'").count() == 0
+
+
+def test_blocks_reach_aliases_over_relative_and_escaped_links(spark):
+    """Made-up pages; each target is written as pages write it and names the blocked page beside it."""
+    canonical = '<head>{}<link rel="canonical" href="{}"></head>'
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    cases = [
+        ("http://a1.example/old", canonical.format("", "/bad"), "http://a1.example/bad"),
+        ("http://a2.example/old", canonical.format("", "//b2.example/bad"), "https://b2.example/bad"),
+        ("http://a3.example/x/old?q=1", canonical.format("", "bad"), "http://a3.example/x/bad"),
+        ("http://a4.example/x/y/old", refresh.format("../../bad/./2"), "http://a4.example/bad/2"),
+        ("http://a5.example/old", canonical.format("", "http://b5.example/bad?a=1&amp;b=2"), "http://b5.example/bad?a=1&b=2"),
+        ("http://a6.example/bad", refresh.format("?a=1&#38;b=2"), "http://a6.example/bad?a=1&b=2"),
+        ("http://a7.example", refresh.format("bad"), "http://a7.example/bad"),
+        ("http://a8.example/old", canonical.format('<base href="/x/">', "bad"), "http://a8.example/x/bad"),
+        ("http://a9.example/old", canonical.format("", "/bad?next=http://c.example/"), "http://a9.example/bad?next=http://c.example/"),
+    ]
+    free = [
+        ("http://c.example/", None), ("http://c1.example/old", canonical.format("", "#top")), ("/old", canonical.format("", "/bad")),
+        ("http://c2.example/old", canonical.format("", "mailto:x@a1.example")), (None, canonical.format("", "/bad")),
+    ]
+    links = url_filter.page_links(spark.createDataFrame([*((a, html) for a, html, _ in cases), *free], "url string, html string"))
+    key = url_filter.address_key
+    found = {r.source: r.key for r in links.select("source", key(links.target).alias("key")).collect()}
+    wanted = spark.createDataFrame([(a, b) for a, _, b in cases], "a string, b string")
+    expected = {r.a: r.key for r in wanted.select("a", key(wanted.b).alias("key")).collect()}
+    assert found == expected | {"http://c1.example/old": "c1.example/old"}
+    # The pages named are blocked by rules of their own; the others only as their aliases.
+    rules = [(b.split("/")[2], "/" + b.split("?")[0].split("/", 3)[3], False) for _, _, b in cases]
+    rows = [*((a, html) for a, html, _ in cases), *((b, None) for _, _, b in cases), *free]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id int, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, url_filter.page_links(pages)).collect()}
+    assert verdicts == {i: "block" if i < 2 * len(cases) else "allow" for i in range(len(rows))}

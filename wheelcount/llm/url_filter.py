@@ -1,7 +1,7 @@
 """Judge pages by rules for hosts and paths, and carry blocks over to aliases of blocked pages.
 
 Pages are the same if one redirects to the other, names it as its canonical page, or has an
-address that differs only in scheme, fragment, tracking parameters or a trailing slash.
+address that differs only in scheme, fragment, tracking parameters, dot segments or a trailing slash.
 Connected components over such links bring all aliases together. Only short addresses are
 shuffled, never page text.
 """
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from .components import connected_components
 
 _TRACKING = r"(?<=[?&])(utm_[^=&#]*|ref|fbclid|gclid)(=[^&#]*)?(&|$)"
-_CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+_CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
+_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?\s*([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?\s*([^"'\s>]+)"""
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, bool]], links: DataFrame | None = None) -> DataFrame:
@@ -62,10 +63,35 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, bool]], links:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Canonical and refresh links in the ``html`` of pages with absolute targets: ``source``, ``target``."""
-    targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
+    """Canonical and refresh links in the ``html`` of pages: ``source``, ``target``.
+
+    Relative targets are resolved against the page's url, or its ``base`` element if it has one.
+    """
+    found = {"base": _BASE, "canonical": _CANONICAL, "refresh": _REFRESH}
     marked = pages.where(F.col("html").rlike("(?i)canonical|http-equiv"))  # most pages have neither
-    return marked.select(F.col("url").alias("source"), F.explode(targets).alias("target")).where("target like '%://%'")
+    marked = marked.select(
+        F.col("url").alias("source"),
+        *(F.regexp_replace(F.regexp_extract("html", x, 1), "(?i)&(amp|#0*38|#x0*26);", "&").alias(name) for name, x in found.items()),
+    ).where("canonical <> '' or refresh <> ''")
+    base = F.when(F.col("base") == "", F.col("source")).otherwise(F.coalesce(_resolved(F.col("base"), F.col("source")), "source"))
+    links = marked.select("source", base.alias("base"), F.explode(F.array("canonical", "refresh")).alias("target"))
+    return links.where("target <> ''").select("source", _resolved(F.col("target"), F.col("base")).alias("target")).where("target is not null")
+
+
+def _resolved(target: Column, base: Column) -> Column:
+    """The address that a link to ``target`` leads to from ``base``; null if either has no host."""
+    site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    page = F.regexp_extract(base, r"(?s)^(.*?://[^?#]*)", 1)
+    folder = F.regexp_extract(host_and_path(base)[1], "(?s)^(.*/)", 1)
+    return (
+        F.when(target.rlike("(?i)^[a-z][a-z0-9+.-]*://"), target)
+        .when(target.rlike("(?i)^[a-z][a-z0-9+.-]*:") | (site == ""), None)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(base, "(?s)^(.*?:)//", 1), target))
+        .when(F.startswith(target, F.lit("/")), F.concat(site, target))
+        .when(F.startswith(target, F.lit("?")), F.concat(page, target))
+        .when(F.startswith(target, F.lit("#")), base)
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -78,6 +104,17 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def address_key(url: Column) -> Column:
     """What addresses of one page have in common; empty without ``://``."""
     host, path = host_and_path(url)
+    path = F.when(path.rlike(r"/\.\.?(/|$)"), _without_dots(path)).otherwise(path)
     query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
     query = F.regexp_replace(F.regexp_replace(query, _TRACKING, ""), "[?&]$", "")
     return F.when(F.coalesce(host, F.lit("")) == "", "").otherwise(F.concat(host, F.rtrim(path, F.lit("/")), query))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path that names the same place without ``.`` and ``..``."""
+    def follow(done: Column, step: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(step == ".", done).when(step == "..", up).otherwise(F.array_append(done, step))
+
+    steps = F.split(F.substr(path, F.lit(2)), "/")
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), follow), "/"))

@@ -30,9 +30,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of the smallest doc_id, of each group of near duplicates."""
-    copies = simhash.simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep exactly one row of each group of near duplicates: that of the smallest doc_id.
+
+    Of rows that repeat this doc_id, one stays. A row with a null doc_id stays only if its group has no other
+    doc_id, and then one such row does.
+    """
+    # Saved with the rows, a number names the same row in every later job.
+    rows = save_table(docs.withColumn("saved_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.simhash_groups(rows.select(F.col("saved_row").alias("doc_id"), "text"))
+    members = rows.select("saved_row", "doc_id").join(groups.select(F.col("doc_id").alias("saved_row"), "component_id"), "saved_row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "saved_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.saved_row")
+    copies = members.join(kept, "saved_row", "left_anti").select("saved_row")
+    return rows.join(copies, "saved_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from wheelcount.llm import bpe, decontamination, licenses, line_dedup, sharding, simhash
 from wheelcount.llm.components import connected_components
 
@@ -118,6 +119,15 @@ def test_simhash_groups_match_all_pairs(spark, texts):
     assert sorted(str(r.component_id) for r in rows if r.doc_id is None) == sorted([str(group[3]), "None"])
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    """Made-up texts whose ids are repeated or missing."""
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(80)) for name in ("red", "green", "blue", "grey"))
+    rows = [(9, one), (4, one), (4, one), (4, one), (None, one), (None, two), (None, two), (None, two), (5, three), (5, four), (6, four)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "")
+    assert kept.columns == ["doc_id", "text", "position", "keep"]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(one, 4), (two, None), (three, 5), (four, 5)])
+
+
 @pytest.mark.parametrize("segments", [2, 3, 4])
 def test_close_fingerprints_match_all_pairs(spark, segments):
     rng = random.Random(segments)

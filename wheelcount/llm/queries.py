@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, licenses, line_dedup, neighbours, ngram_lm, quality, sharding, simhash, url_filter
+from . import alignment, bpe, decontamination, licenses, line_dedup, neighbours, ngram_lm, quality, sharding, simhash, url_filter
 
 #: Hosts and paths of pages to keep out, with exceptions: (host, path, allowed).
 URL_RULES = (
@@ -78,6 +78,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match up in each document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(
+        table(spark, folder, "documents"),
+        os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds an item of the benchmark, with the item and where it stands."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import alignment, bpe, decontamination, licenses, line_dedup, neighbours, ngram_lm, quality, sharding, simhash, url_filter
+from . import alignment, bpe, decontamination, licenses, line_dedup, neighbours, ngram_lm, quality, repeats, sharding, simhash, url_filter
 
 #: Hosts and paths of pages to keep out, with exceptions: (host, path, allowed).
 URL_RULES = (
@@ -78,6 +78,12 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses because strings of 200 bytes also stand elsewhere, and a digest of what stays."""
+    kept = repeats.remove_repeats(table(spark, folder, "documents"), 200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary match up in each document."""
     tokenizers = os.environ["TOKENIZER_DIR"]

@@ -155,16 +155,18 @@ def test_benchmark_items_are_found_whole_and_changed(spark, texts):
     docs = [
         (1, " ".join(["before", *items[1], "after"])), (2, " ".join(items[2]).upper()), (3, "so " * 50 + " ".join(changed)),
         (4, "just three words"), (5, "not just three words"), (6, " ".join(items[1][:20])), (7, " ".join(items[3][3:])),
+        (8, "long " * 500 + "JUST three\n words" + " long" * 500), (9, "just three just words"),
     ]
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + [(5, None), (6, ""), (None, "a b")], "item_id long, text string")
     for block_bytes in (1 << 20, 300):  # one block, and several
         leaks = decontamination.find_leaks(frame(spark, texts + docs), benchmark, block_bytes=block_bytes).collect()
-        assert {(r.doc_id, r.item_id) for r in leaks} == {(1, 1), (2, 2), (3, 3), (4, 4), (7, 3)}
+        assert {(r.doc_id, r.item_id) for r in leaks} == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (7, 3), (8, 4)}
+        kept = decontamination.drop_leaking(frame(spark, docs * 2), benchmark, block_bytes=block_bytes)
+        assert sorted(r.doc_id for r in kept.collect()) == [6, 6, 9, 9] and kept.columns == ["doc_id", "text", "position", "keep"]
     at = {r.doc_id: r for r in leaks}
     assert (at[1].first_word, at[1].n_words, at[1].similarity) == (1, 40, 1.0)
     assert 0.8 <= at[3].similarity < 1
-    kept = decontamination.drop_leaking(frame(spark, docs), benchmark)
-    assert {r.doc_id for r in kept.collect()} == {5, 6} and kept.columns == ["doc_id", "text", "position", "keep"]
+    assert {(r.first_word, r.n_words) for r in leaks if r.item_id == 4} == {(0, 3), (1, 3), (500, 3)}
 
 
 def test_licences_by_sentences_and_order(spark):
@@ -312,6 +314,20 @@ WORDINGS = [
 ]
 
 
+def test_a_text_with_very_many_notices(spark):
+    conditions = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    rows = [(1, conditions + "\n" + "Released under the MIT License.\n" * 100_000), (2, "Text. " * 200_000), (3, (conditions + "\n\n") * 50_000)]
+    found = {r.doc_id: r for r in licenses.scan_licenses(frame(spark, rows)).collect()}
+    assert found[1].licenses == ["MIT"] and len(found[1].sentences) == 100_001 and found[1].unmatched == ["bsd-conditions"]
+    assert found[2].sentences == [] and found[3].licenses == [] and len(found[3].unmatched) == 50_000
+
+
+def test_every_licence_sentence_has_a_telling_word():
+    words = licenses.telling_words(licenses.SENTENCES.values())
+    assert all(any(word in sentence for word in words) for sentence in licenses.SENTENCES.values())
+    assert len(words) < 8 and min(map(len, words)) > 5
+
+
 def test_published_licence_wordings(spark):
     """Plain, as comments of several languages, and with the lines of each paragraph joined."""
     forms = []

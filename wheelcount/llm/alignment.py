@@ -128,7 +128,7 @@ def _aligner(contents) -> Callable:
         tokenizers = tokenizers_of(*contents.value)
         for batch in batches:
             start = 0
-            for texts in text_chunks(batch, "text", CHUNK):
+            for texts in text_chunks(batch.column("text"), CHUNK):
                 columns = _align([tokenizers.encode(text) for text in texts], tokenizers)
                 ids = batch.column(0).slice(start, len(texts))
                 start += len(texts)

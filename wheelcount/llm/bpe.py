@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,9 @@ from .common import text_chunks
 #: The published split pattern of the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters of text handled at once, and distinct pieces beyond which a task forgets their ids.
-CHUNK, REMEMBERED = 16_000_000, 500_000
+#: Characters of text handled at once, of new pieces merged at once, and of pieces (each counted with
+#: ``OVERHEAD`` more) whose ids a task remembers before it forgets them all.
+CHUNK, MERGED, REMEMBERED, OVERHEAD = 2_000_000, 1_000_000, 16_000_000, 40
 
 
 def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT) -> DataFrame:
@@ -36,22 +39,32 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT) -> DataFrame:
     ordinary text. ``rank_file`` is a local path of the calling process; its content, a fixed
     vocabulary of some MB, is sent to the tasks.
     """
-    return _with_column(docs, "token_ids", "text", _encoder(_ranks(docs, rank_file), pattern))
+    return _with_columns(docs, {"token_ids": ("text", _encoder(_ranks(docs, rank_file), pattern))})
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes that its ``token_ids`` stand for; null or no ids give none."""
-    return _with_column(encoded, "decoded", "token_ids", _decoder(_ranks(encoded, rank_file)))
+    return _with_columns(encoded, {"decoded": ("token_ids", _decoder(_ranks(encoded, rank_file)))})
 
 
-def _with_column(df: DataFrame, name: str, source: str, function: Callable) -> DataFrame:
-    schema = StructType([*(f for f in df.schema if f.name != name), StructField(name, BinaryType())])
+def encode_and_decode(docs: DataFrame, rank_file: str, pattern: str = SPLIT) -> DataFrame:
+    """``decode(encode(docs))`` in one pass of one Python worker."""
+    ranks = _ranks(docs, rank_file)
+    return _with_columns(docs, {"token_ids": ("text", _encoder(ranks, pattern)), "decoded": ("token_ids", _decoder(ranks))})
+
+
+def _with_columns(df: DataFrame, functions: dict[str, tuple[str, Callable]], rows: int = 1000) -> DataFrame:
+    """``df`` with binary columns, each made from an earlier column; they replace columns of their names."""
+    schema = StructType([*(f for f in df.schema if f.name not in functions), *(StructField(name, BinaryType()) for name in functions)])
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [c for c in batch.schema.names if c != name]
-            new = pa.array(function(batch, source), pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), new], names=[*keep, name])
+        for whole in batches:
+            for start in range(0, whole.num_rows, rows):
+                batch = whole.slice(start, rows)
+                columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+                for name, (source, function) in functions.items():
+                    columns[name] = pa.array(function(columns[source]), pa.binary())
+                yield pa.RecordBatch.from_arrays([columns[name] for name in schema.names], names=schema.names)
 
     return df.mapInArrow(added, schema)
 
@@ -106,26 +119,43 @@ class _Numbers(dict):
 
 def _encoder(ranks, pattern: str) -> Callable:
     number, ids = _Numbers(), []  # of the pieces met so far; both live as long as the task
+    held = 0
 
-    def encoded(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
+    def encoded(column: pa.Array) -> Iterator[bytes]:
+        nonlocal held
         pieces_of, merges = regex.compile(pattern).findall, merges_of(ranks.value)
-        for texts in text_chunks(batch, column, CHUNK):
-            if len(number) > REMEMBERED:
+        for texts in text_chunks(column, CHUNK):
+            if held > REMEMBERED:
                 number.clear()
                 ids.clear()
-            numbered = [list(map(number.__getitem__, pieces_of(text))) for text in texts]
-            fresh = [piece.encode("utf-8", "replace") for piece in islice(number, len(ids), None)]
-            ids.extend(replay_merges(fresh, merges))
+                held = 0
+            numbered = [array("I", map(number.__getitem__, pieces_of(text))) for text in texts]
+            for fresh in _blocks(islice(number, len(ids), None), MERGED):
+                ids.extend(replay_merges(fresh, merges))
+                held += sum(map(len, fresh)) + OVERHEAD * len(fresh)
             for pieces in numbered:
                 yield b"".join(map(ids.__getitem__, pieces))
 
     return encoded
 
 
+def _blocks(pieces: Iterable[str], size: int) -> Iterator[list[bytes]]:
+    """The pieces as UTF-8, in lists of about ``size`` bytes."""
+    block, held = [], 0
+    for piece in map(methodcaller("encode", "utf-8", "replace"), list(pieces)):
+        block.append(piece)
+        held += len(piece)
+        if held >= size:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
+
+
 def _decoder(ranks) -> Callable:
-    def decoded(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
+    def decoded(column: pa.Array) -> Iterator[bytes]:
         token_of = merges_of(ranks.value).token
-        for ids in batch.column(column):
+        for ids in column:
             yield b"".join(map(token_of.__getitem__, np.frombuffer(ids.as_py() or b"", dtype="<u4").tolist()))
 
     return decoded

@@ -40,13 +40,13 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def text_chunks(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[list[str]]:
-    """The texts of a batch in order, null as empty, in lists of about ``limit`` characters.
+def text_chunks(texts: pa.Array, limit: int) -> Iterator[list[str]]:
+    """The texts of a column in order, null as empty, in lists of about ``limit`` characters.
 
     Bounds what a task holds at once by the limit and the longest single text.
     """
     held, size = [], 0
-    for value in batch.column(column):
+    for value in texts:
         held.append(value.as_py() or "")
         size += len(held[-1])
         if size >= limit:

@@ -15,13 +15,14 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import words_of
+from .common import save_table, words_of
 
 #: Bits by which the fingerprints of a window and an item may differ. At a similarity of 0.8
 #: fewer than one in 100,000 pairs differ in more, for items of any length.
@@ -29,6 +30,7 @@ RADIUS = 23
 #: Fingerprints within the radius differ in at most one bit of some block of these widths.
 WIDTHS = (6, 6, 6, 6, 5, 5, 5, 5, 5, 5, 5, 5)
 SHIFTS = np.cumsum((0, *WIDTHS[:-1])).tolist()
+LEAKS = "doc_id long, item_id long, first_word int, n_words int, similarity double"
 FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -40,23 +42,31 @@ def find_leaks(
     ``doc_id``, ``item_id``, ``first_word`` and ``n_words`` of a window that holds it, and their
     weighted Jaccard ``similarity`` of word shingles, at least the one asked for.
 
-    An item of fewer than ``shingle`` words is only found in a text of just these words, as it
-    may stand anywhere by chance. Items without words, with a null text or a null item_id, and
+    An item of fewer than ``shingle`` words is a single shingle, so it is found wherever exactly
+    these words follow each other. Items without words, with a null text or a null item_id, and
     null or empty texts give no rows. Repeated items and documents are each reported.
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, item_id long, first_word int, n_words int, similarity double"
-    found = [ids.mapInArrow(_report(index), schema) for index in _indexes(benchmark, shingle, similarity, block_bytes)]
+    found = [ids.mapInArrow(_report(index), LEAKS) for index in _indexes(benchmark, shingle, similarity, block_bytes)]
     return reduce(DataFrame.unionAll, found)
 
 
 def drop_leaking(
     docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8, block_bytes: int = 4 << 20
 ) -> DataFrame:
-    """``docs`` without the rows in which ``find_leaks`` finds an item, rows with a null doc_id included."""
-    for index in _indexes(benchmark, shingle, similarity, block_bytes):
-        docs = docs.mapInArrow(_clean(index), docs.schema)
-    return docs
+    """``docs`` without the rows in which ``find_leaks`` finds an item, rows with a null doc_id included.
+
+    A benchmark of several blocks is looked up one block after the other, so a task never holds more
+    than one. The documents are then saved once, to tell repeated rows apart.
+    """
+    indexes = list(_indexes(benchmark, shingle, similarity, block_bytes))
+    if len(indexes) == 1:
+        return docs.mapInArrow(_clean(indexes[0]), docs.schema)
+    row = f"row_{uuid4().hex}"
+    table = save_table(docs.withColumn(row, F.monotonically_increasing_id()), "decontamination")
+    texts = table.select(F.col(row).alias("doc_id"), "text")
+    leaking = reduce(DataFrame.unionAll, (texts.mapInArrow(_report(index), LEAKS) for index in indexes)).select(F.col("doc_id").alias(row))
+    return table.join(leaking.distinct(), row, "left_anti").select(*docs.columns)
 
 
 def _indexes(benchmark: DataFrame, shingle: int, similarity: float, block_bytes: int) -> Iterator:
@@ -104,17 +114,21 @@ class LeakIndex:
     def __init__(self, items: list[tuple[int, str]], shingle: int, similarity: float) -> None:
         self.shingle, self.similarity = shingle, similarity
         self.number: dict[bytes, int] = {}  # of the words of items, from 1
-        self.short: dict[tuple[bytes, ...], list[int]] = {}
+        short: dict[int, list[tuple[int, int]]] = {}  # key and id of the items of each length below a shingle's
         self.ids, self.keys, lengths = [], [], []
         for item, text in items:
             words = words_of(text)
+            numbers = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words], dtype=np.uint64)
             if len(words) >= shingle:
-                numbers = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words], dtype=np.uint64)
                 self.ids.append(item)
-                self.keys.append(self._keys(numbers))
+                self.keys.append(_keys(numbers, shingle))
                 lengths.append(len(words))
             elif words:
-                self.short.setdefault(tuple(words), []).append(item)
+                short.setdefault(len(words), []).append((int(_keys(numbers, len(words))[0]), item))
+        self.short = {
+            size: (np.array([key for key, _ in some], dtype=np.uint64), [item for _, item in some])
+            for size, some in ((size, sorted(some)) for size, some in short.items())
+        }
         self.counts = [Counter(keys.tolist()) for keys in self.keys]
         self.lengths = np.array(lengths, dtype=np.int64)
         self.known = np.unique(np.concatenate(self.keys)) if self.keys else np.zeros(0, dtype=np.uint64)
@@ -128,30 +142,19 @@ class LeakIndex:
             self.items.append(order // (width + 1))
             self.values.append(value[order])
 
-    def _keys(self, numbers: np.ndarray) -> np.ndarray:
-        """A 64-bit key of every shingle; 0 if it holds a word that no item has."""
-        n = len(numbers) - self.shingle + 1
-        unknown = np.r_[0, np.cumsum(numbers == 0)]
-        keys = np.zeros(n, dtype=np.uint64)
-        at = np.flatnonzero(unknown[self.shingle :] == unknown[:n])
-        for i in range(self.shingle):
-            keys[at] += numbers[at + i] * FACTORS[i % 64]
-        return keys
-
     def leaks(self, words: list[bytes]) -> list[tuple[int, int, int, float]]:
         """Item, first word, number of words and similarity of each item that the words hold."""
-        if len(words) < self.shingle:
-            return [(item, 0, len(words), 1.0) for item in self.short.get(tuple(words), [])]
-        if not self.ids:
-            return []
         numbers = np.fromiter(map(self.number.get, words, repeat(0)), dtype=np.uint64, count=len(words))
-        keys = self._keys(numbers)
+        short = [leak for size in self.short if size <= len(words) for leak in self._short_leaks(numbers, size)]
+        if not self.ids or len(words) < self.shingle:
+            return short
+        keys = _keys(numbers, self.shingle)
         maybe = np.flatnonzero(keys)
         at = np.minimum(np.searchsorted(self.known, keys[maybe]), len(self.known) - 1)
         shared = np.zeros(len(keys) + 1, dtype=np.int64)
         shared[maybe + 1] = self.known[at] == keys[maybe]
         if not shared.any():
-            return []
+            return short
         shared = np.cumsum(shared)
         windows = []
         for length in np.unique(self.lengths).tolist():
@@ -166,7 +169,19 @@ class LeakIndex:
         for at in range(0, len(order), 10_000):  # bounds the memory for a very long text
             part = order[at : at + 10_000]
             self._compare(keys, start[part], end[part], length[part], found)
-        return list(found.values())
+        return short + list(found.values())
+
+    def _short_leaks(self, numbers: np.ndarray, size: int) -> list[tuple[int, int, int, float]]:
+        """Leaks of the items of ``size`` words, fewer than a shingle has, each where it stands first."""
+        known, items = self.short[size]
+        keys = _keys(numbers, size)
+        here = np.flatnonzero(known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys)
+        found, first = np.unique(keys[here], return_index=True)
+        return [
+            (items[i], start, size, 1.0)
+            for key, start in zip(found, here[first].tolist(), strict=True)
+            for i in range(np.searchsorted(known, key, "left"), np.searchsorted(known, key, "right"))
+        ]
 
     def _compare(self, keys: np.ndarray, start: np.ndarray, end: np.ndarray, length: np.ndarray, found: dict) -> None:
         """Add to ``found`` the items like the windows, each from one shingle to before another."""
@@ -194,6 +209,17 @@ class LeakIndex:
                 found[item] = (self.ids[item], at, to - at + self.shingle - 1, likeness)
 
 
+def _keys(numbers: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit key of every ``size`` words in a row; 0 if one of them is in no item."""
+    n = len(numbers) - size + 1
+    unknown = np.r_[0, np.cumsum(numbers == 0)]
+    keys = np.zeros(n, dtype=np.uint64)
+    at = np.flatnonzero(unknown[size:] == unknown[:n])
+    for i in range(size):
+        keys[at] += numbers[at + i] * FACTORS[i % 64]
+    return keys
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit integers (the finaliser of SplitMix64)."""
     x = x + np.uint64(0x9E3779B97F4A7C15)

@@ -7,6 +7,11 @@ is column expressions on one row, so texts are neither shuffled nor sent to Pyth
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -153,14 +158,20 @@ def scan_licenses(
     Repeated rows are each returned.
     """
     known = F.create_map(*(F.lit(x) for name, sentence in sentences.items() for x in (sentence, name)))
-    found = F.transform(_sentences(F.coalesce("text", F.lit(""))), lambda s: F.try_element_at(known, s))
+    found = F.transform(_sentences(F.col("text")), lambda s: F.try_element_at(known, s))
+    # Splitting a text into sentences is the costly part; one without any telling word has none of these.
+    lower = F.lower("text")
+    telling = reduce(Column.__or__, (F.contains(lower, F.lit(word)) for word in telling_words(sentences.values())), F.lit(False))
+    found = F.when(telling, F.filter(found, F.isnotnull)).otherwise(F.array().cast("array<string>"))
     # Each identifier stands in the string between bars, so no name is found inside another.
-    scanned = docs.select("doc_id", F.filter(found, F.isnotnull).alias("sentences"))
+    scanned = docs.select("doc_id", found.alias("sentences"))
     state = scanned.withColumn("rest", F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|")))
     state = state.withColumn("matched", F.array().cast("array<string>"))
     for name, wanted in rules:
-        pattern = r"((?:\|[^|]*\|)*?)".join(rf"\|{_quoted(w)}\|" for w in wanted)
-        kept = "".join(f"${i}" for i in range(1, len(wanted)))  # what stood between
+        # From the end of the last match to the next of each identifier, never trying a later one instead:
+        # the time stays in proportion to the number of sentences.
+        pattern = r"\G" + "".join(rf"(?>(.*?)\|{_quoted(w)}\|)" for w in wanted)
+        kept = "".join(f"${i + 1}" for i in range(len(wanted)))  # what stood before and between
         hit = F.col("rest").rlike(pattern)
         state = state.select(
             "doc_id", "sentences",
@@ -171,6 +182,22 @@ def scan_licenses(
     return state.select("doc_id", F.array_distinct("matched").alias("licenses"), "sentences", unmatched.alias("unmatched"))
 
 
+def telling_words(sentences: Iterable[str]) -> list[str]:
+    """A few words such that every sentence holds at least one of them, as they stand in a text.
+
+    Words that ``_NAMES`` may have put in place of a project's own don't count.
+    """
+    filled = {"this", "program", "name", "names", "copyright", "holder", "its", "acknowledgement"}
+    left = [{w for w in re.findall(r"[a-z]+", s) if w not in filled} or {s} for s in sentences]
+    left = [{w for w in words if len(w) > 6} or words for words in left]  # long words are rarer in other texts
+    words = []
+    while left:
+        counts = Counter(word for sentence in left for word in sentence)
+        words.append(max(counts, key=lambda word: (counts[word], len(word), word)))
+        left = [sentence for sentence in left if not any(words[-1] in word for word in sentence)]
+    return words
+
+
 def _sentences(text: Column) -> Column:
     """Normalised sentences: lower case, single blanks, straight quotes, no punctuation at the ends.
 

@@ -160,7 +160,7 @@ def _starts(ordered: np.ndarray) -> np.ndarray:
 def _count_pairs(model: Model) -> Callable:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_chunks(batch, "text", CHUNK):
+            for texts in text_chunks(batch.column("text"), CHUNK):
                 words, run, _ = _tokenised(texts)
                 pairs = np.sort(_pairs(run))
                 starts = _starts(pairs)
@@ -328,7 +328,7 @@ def _scores(shared) -> Callable:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            parts = [_score_texts(model, texts) for texts in text_chunks(batch, "text", CHUNK // 3)]
+            parts = [_score_texts(model, texts) for texts in text_chunks(batch.column("text"), CHUNK // 3)]
             columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [np.zeros(0)] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays(

@@ -69,8 +69,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's tokens, and a digest of the bytes they decode to."""
-    encoded = bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), rank_file()).drop("text")
-    return bpe.decode(encoded, rank_file()).select(
+    return bpe.encode_and_decode(table(spark, folder, "documents").select("doc_id", "text"), rank_file()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

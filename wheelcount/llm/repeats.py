@@ -119,7 +119,7 @@ def _scanned(length: int) -> Callable:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             start = 0
-            for texts in text_chunks(batch, "text", PIECE):
+            for texts in text_chunks(batch.column("text"), PIECE):
                 texts = [text.encode("utf-8", "replace") for text in texts]
                 sizes = np.array(list(map(len, texts)))
                 found = np.concatenate([_NO_STRETCH, *stretches_of(b"".join(texts), sizes, length)])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import export, reading, site, write_landed
 from conftest import assert_same_rows
+from wheelcount.functions.records import record_map
 from wheelcount.plans import jobs, storage
 from wheelcount.sources.landed import read_landed
 
@@ -38,6 +40,12 @@ CURRENT = [
     (19, '{"date":"2021-03-01T05:00:00\\n","s1_total":"2"}', "bad_date"),
     (20, '{"date":"2021-03-01T05:00:00","s1_total":"2\\n"}', "bad_total"),
     (21, '{"date":"2021-03-01T05:00:00","s1_total":1e2,"s1_north":"at: 1.5, x"}', "bad_total"),
+    (22, '{"total": 007, "x": 1.5}', "not_json"),
+    (23, '{"date":"2021-03-01T05:00:00"}] [{"s1_total":"2"}', "not_json"),
+    (24, '{"date":"2021-03-01T05:00:00","s1_total":NaN}', "not_json"),
+    (25, '{"date":"2021-03-01T05:00:00","s1_total":01.5}', "not_json"),
+    (26, '{"date":"2021-03-01T05:00:00","s1_total":1.50,"s1_north":"a \\" b"}', "bad_total"),
+    (27, "null", "not_json"),
 ]
 
 # Zero-filled clean readings expected from the good lines above: line -> (ts, total, dir_a, dir_b).
@@ -86,6 +94,23 @@ def test_clean_and_quarantine_partition_current_records(spark, landed):
     assert_same_rows(bad, expected_bad)
 
 
+def test_numbers_stay_as_written(spark):
+    texts = [
+        '{"a":1.50,"b":"x \\"c\\":9.0 y","c":-0,"d":1E+2,"e":7,"f":"1.5"}', '{"a":{"b":1.5},"b":2.50}', '{"a": 12.0 ,"b":null,"c":true}',
+    ]
+    rows = spark.createDataFrame([(t,) for t in texts], "record string").select(record_map(F.col("record"))).collect()
+    assert [r[0] for r in rows] == [
+        {"a": "1.50", "b": 'x "c":9.0 y', "c": "-0", "d": "1E+2", "e": "7", "f": "1.5"},
+        {"a": '{"b":1.5}', "b": "2.50"},
+        {"a": "12.0", "b": None, "c": "true"},
+    ]
+
+
+def test_each_record_is_parsed_once(spark, landed):
+    plan = jobs.clean_records(spark, landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_dedupe_counts_copies_and_keeps_conflicts(spark, landed):
     rows = sorted(
         (r["site_id"], r["ts"], r["total"], r["dir_a"], r["dir_b"], r["copies"])
@@ -117,7 +142,7 @@ def test_export_audit_covers_every_fetch(spark, landed):
     audit = {r["export_id"]: r for r in jobs.export_audit(spark, landed).collect()}
     assert set(audit) == {10, 11, 12, 20, 30, 40}
     current = audit[11]
-    assert (current["records"], current["good_records"], current["bad_records"]) == (22, 6, 16)
+    assert (current["records"], current["good_records"], current["bad_records"]) == (28, 6, 22)
     assert current["is_current"] and not audit[10]["is_current"] and not audit[12]["is_current"]
     assert audit[30]["site_id"] is None and audit[30]["good_records"] is None
 

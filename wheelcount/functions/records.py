@@ -22,27 +22,42 @@ COUNT_PATTERN = r"^ *-?[0-9]+ *\z"
 
 RECORD_LIST_TYPE = "array<map<string,string>>"
 
-# A bare JSON number before a comma or brace, with whole strings after it, so outside any string.
-BARE_NUMBER = (
-    r"(?<=[:\s])(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-    r"(?=\s*[,}](?:[^\"]*\"[^\"]*\")*[^\"]*\z)"
-)
+# Follows the record in the list it is parsed in, so anything else after the record shows.
+END_OF_RECORD = '{"\\u001fend of record":""}'
+
+# Numbers that a parser writes anew (1.50, 1e2, -0), and a number as written after its key.
+REWRITTEN_NUMBER = r'"\s*:\s*-(?:0|[0-9]+[.eE])|"\s*:\s*[0-9]+[.eE]'
+NUMBER_AFTER_KEY = r'"\E\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def record_map(record: Column) -> Column:
-    """The record's keys and values; null unless the text is one JSON object and nothing more.
+    """The record's keys and values, numbers as written; null unless the text is one JSON object and nothing more.
 
-    A parser stops at the end of the first object. Read as the only element of a
-    list, an object with anything after it is malformed or not alone. Numbers with a
-    fraction or exponent are quoted first, as the parser would write them anew.
+    A parser stops at the end of the first value. So the record is read as the first of two
+    elements of a list; the list ends early or grows if anything follows the object. The one
+    parse is passed on through a lambda, as repeated uses of its column would repeat it.
     """
-    as_written = F.when(
-        record.rlike(r":\s*-?[0-9]+[.eE]"), F.regexp_replace(record, BARE_NUMBER, '"$1"')
-    ).otherwise(record)
-    objects = F.from_json(
-        F.concat(F.lit("["), as_written, F.lit("]")), RECORD_LIST_TYPE, {"allowSingleQuotes": "false"}
+    parsed = F.from_json(
+        F.concat(F.lit("["), record, F.lit(f",{END_OF_RECORD}]")),
+        RECORD_LIST_TYPE,
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.when(record.rlike(r"\}\s*\z") & (F.size(objects) == 1), objects[0])
+    return F.transform(F.array(parsed), lambda p: _only_record(p, record))[0]
+
+
+def _only_record(parsed: Column, record: Column) -> Column:
+    """The first of exactly two parsed elements, with its numbers as written."""
+
+    def as_written(key: Column, value: Column) -> Column:
+        after_key = F.concat(F.lit('"\\Q'), key, F.lit(NUMBER_AFTER_KEY))
+        written = F.filter(
+            F.call_function("regexp_extract_all", record, after_key, F.lit(1)),
+            lambda number: number.try_cast("double") == value.try_cast("double"),
+        )
+        return F.coalesce(F.try_element_at(written, F.lit(-1)), value)
+
+    alone = F.when((F.size(parsed) == 2) & F.map_contains_key(parsed[1], "\x1fend of record"), parsed[0])
+    return F.when(record.rlike(REWRITTEN_NUMBER), F.transform_values(alone, as_written)).otherwise(alone)
 
 
 def record_value(fields: Column, key: Column) -> Column:

@@ -89,3 +89,13 @@ def unregistered_datasets(sites: DataFrame, exports: DataFrame, records: DataFra
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         "last_requested_at",
     )
+
+
+def of_exports(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of the exports in ``pairs``, by a filter that reaches the scan.
+
+    There is at most one export in force per site, so their ids are few; a join alone would read,
+    and for large tables shuffle, the rows of every export that ever landed.
+    """
+    ids = [r["export_id"] for r in pairs.select("export_id").distinct().collect()]
+    return rows.where(F.col("export_id").isin(ids))

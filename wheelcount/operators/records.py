@@ -21,7 +21,7 @@ from wheelcount.functions.records import (
     record_map,
     record_value,
 )
-from wheelcount.operators.exports import export_sites, newest_complete_per_dataset
+from wheelcount.operators.exports import export_sites, newest_complete_per_dataset, of_exports
 from wheelcount.sources.landed import LandedFeeds
 
 MEASURES = ["total", "dir_a", "dir_b"]
@@ -38,16 +38,17 @@ def site_records(feeds: LandedFeeds, current_only: bool = True) -> DataFrame:
     export in force are kept; otherwise every export of a registered dataset.
     """
     layouts = export_sites(feeds.sites, feeds.exports, current_only)
-    return feeds.records.select("export_id", "line_no", "record").join(layouts, "export_id")
+    records = of_exports(feeds.records, layouts) if current_only else feeds.records
+    return records.select("export_id", "line_no", "record").join(layouts, "export_id")
 
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the record's parsed key map and its date and measure values as raw text.
 
-    The JSON text is parsed exactly once per record. The map comes out of a
+    The JSON text is parsed exactly once per record. The result comes out of a
     one-row ``explode``: filters on values derived from it (such as the
     validation reason) cannot be pushed below that generator, so Catalyst
-    cannot copy the parse into every predicate that reads the map.
+    cannot copy the parse into every predicate that reads it.
     """
     df = records.select("*", F.explode(F.array(record_map(F.col("record")))).alias("fields"))
     return df.withColumns(

@@ -11,7 +11,7 @@ size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LAYOUT_COLUMNS = ["site_id", "dataset_code", "total_column", "a_column", "b_column"]
@@ -30,6 +30,27 @@ def newest_complete_per_dataset(sites: DataFrame, exports: DataFrame) -> DataFra
     return best.select("dataset_code", "e.export_id", "e.requested_at", "e.landed_at")
 
 
+def loaded_exports(sites: DataFrame, exports: DataFrame) -> DataFrame:
+    """Every export that a site loads when its fetches are taken as they land.
+
+    In landing order, a complete export is loaded if it was requested later than the one in
+    force, which it replaces. Columns: ``site_id, export_id, requested_at, landed_at, in_force``.
+    The window runs over the fetches of one dataset, which are few.
+    """
+    landed = Window.partitionBy("dataset_code").orderBy("landed_at", "export_id")
+    key = F.struct("requested_at", "export_id")
+    complete = exports.where(F.col("status") == "complete")
+    ranked = complete.select(
+        "*",
+        F.max(key).over(landed.rowsBetween(Window.unboundedPreceding, -1)).alias("held"),
+        F.max(key).over(Window.partitionBy("dataset_code")).alias("last"),
+    )
+    loaded = ranked.where(F.col("held").isNull() | (key > F.col("held")))
+    return sites.select("site_id", "dataset_code").join(loaded, "dataset_code").select(
+        "site_id", "export_id", "requested_at", "landed_at", (key == F.col("last")).alias("in_force")
+    )
+
+
 def latest_complete_export(sites: DataFrame, exports: DataFrame) -> DataFrame:
     """One row per registered site: its export in force and how many failed fetches came after.
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wheelcount.operators.repair import OBSERVED
+from wheelcount.operators.repair import OBSERVED, nearest_weekday_match
 
 WEEKDAY_EFFECTS = list(range(1, 7))  # Tuesday..Sunday against Monday
 MONTH_EFFECTS = list(range(2, 13))  # February..December against January
@@ -131,6 +131,34 @@ def forecast_daily_totals(daily: DataFrame, horizon: int = 28) -> DataFrame:
     )
 
 
+def forecast_backtest(daily: DataFrame, horizon: int = 28) -> DataFrame:
+    """Forecasts of each site's last ``horizon`` days from earlier days only, beside what was counted.
+
+    ``daily`` is the repaired daily table. Outage days in the window are left out. ``last_year`` is the mean
+    repaired total of the nearest same-weekday days a year earlier, the guess a forecast must
+    beat. Columns: ``site_id, date, actual, predicted, last_year``.
+    """
+    if horizon < 1:
+        raise ValueError(f"horizon must be at least 1, got {horizon}")
+    ends = daily.groupBy("site_id").agg(F.date_sub(F.max("date"), horizon).alias("cut_off"))
+    split = daily.join(ends, "site_id")
+    # A repaired day takes its total from earlier years, so no day before the cut-off knows a later one.
+    model = fit_daily_model(split.where("date <= cut_off and total <> 0").select("site_id", "date", "total"))
+    window = split.where("date > cut_off and observed_total <> 0").select("site_id", "date", F.col("observed_total").alias("actual"))
+    matches = (
+        nearest_weekday_match(daily)
+        .join(window.select("site_id", "date"), ["site_id", "date"], "left_semi")
+        .groupBy("site_id", "date")
+        .agg(F.avg("match_total").alias("last_year"))
+    )
+    predicted = predict(window.select("site_id", "date"), model).withColumn("predicted", F.greatest("expected", F.lit(0.0)))
+    return (
+        window.join(predicted.drop("expected"), ["site_id", "date"], "left")
+        .join(matches, ["site_id", "date"], "left")
+        .select("site_id", "date", "actual", "predicted", "last_year")
+    )
+
+
 def counter_drift_detection(
     daily: DataFrame,
     sites: DataFrame,

@@ -58,6 +58,16 @@ def order_readings(hourly: DataFrame) -> DataFrame:
     return with_position(hourly).orderBy("site_id", "position")
 
 
+def save_ordered(hourly: DataFrame, path: str) -> DataFrame:
+    """Save the ordered readings below ``path`` and return them, in order, from there.
+
+    The files follow each other by site and position and are sorted inside, so a reader of one
+    site or period opens few of them.
+    """
+    with_position(hourly).repartitionByRange("site_id", "position").sortWithinPartitions("site_id", "position").write.parquet(path)
+    return hourly.sparkSession.read.parquet(path).orderBy("site_id", "position")
+
+
 def cap_readings(hourly: DataFrame, n: int = 500_000) -> DataFrame:
     """At most ``n`` readings per site, the earliest first."""
     if n < 0:

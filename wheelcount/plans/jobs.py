@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wheelcount.operators import daily as daily_ops
 from wheelcount.operators import exports as export_ops
 from wheelcount.operators import hourly as hourly_ops
-from wheelcount.operators import correlation, models, ordering, profiles, records, registry, repair, reports
+from wheelcount.operators import correlation, models, ordering, profiles, records, registry, repair, reports, usage
 from wheelcount.plans import storage
 from wheelcount.plans.tables import CounterTables
 from wheelcount.session import new_run_folder
@@ -155,9 +155,9 @@ def approx_distinct_hours(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_ops.approx_distinct_hours(_tables(spark, folder).hourly)
 
 
-def order_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly readings with a stable position per site."""
-    return ordering.order_readings(_tables(spark, folder).hourly)
+def order_readings(spark: SparkSession, folder: str, table_folder: str | None = None) -> DataFrame:
+    """Hourly readings with a stable position per site, saved in files sorted by site and time."""
+    return ordering.save_ordered(_tables(spark, folder).hourly, table_folder or new_run_folder(spark, "ordered-readings"))
 
 
 def cap_readings(spark: SparkSession, folder: str, n: int = 500_000) -> DataFrame:
@@ -413,6 +413,16 @@ def forecast_daily_totals(spark: SparkSession, folder: str, horizon: int = 28) -
     return models.forecast_daily_totals(_tables(spark, folder).repaired_daily, horizon)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, horizon: int = 28) -> DataFrame:
+    """The forecast of each site's last days from earlier ones, beside the counts and last year's."""
+    return models.forecast_backtest(_tables(spark, folder).repaired_daily, horizon)
+
+
+def site_usage_groups(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Groups of sites whose traffic spreads alike over the hours of the week."""
+    return usage.site_usage_groups(_tables(spark, folder).hourly, k)
+
+
 def counter_drift_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Dates where a site's direction share or level shifts lastingly."""
     t = _tables(spark, folder)
@@ -474,6 +484,11 @@ def refresh_stale_sites(
     return storage.refresh_stale_sites(spark, folder, target, snapshot_at, as_of)
 
 
+def purge_superseded_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export ever in force, with its saved rows before and after replaced ones are deleted."""
+    return storage.purge_superseded_exports(spark, folder)
+
+
 def resume_ingest_after_stop(
     spark: SparkSession,
     folder: str,

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wheelcount.operators import daily as daily_ops
 from wheelcount.operators import exports as export_ops
 from wheelcount.operators import hourly as hourly_ops
-from wheelcount.operators import correlation, models, ordering, profiles, records, registry, repair, reports, usage
+from wheelcount.operators import (
+    annual, correlation, gaps, models, ordering, outages, profiles, records, registry, repair, reports, trends, usage,
+)
 from wheelcount.plans import storage
 from wheelcount.plans.tables import CounterTables
 from wheelcount.session import new_run_folder
@@ -429,6 +431,31 @@ def counter_drift_detection(spark: SparkSession, folder: str) -> DataFrame:
     return models.counter_drift_detection(t.repaired_daily, t.sites)
 
 
+def missing_hour_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected counts of hours without one, and of known hours held back to judge them by."""
+    return gaps.missing_hour_estimates(_tables(spark, folder).classified)
+
+
+def annual_average_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's annual average daily traffic, partly counted years judged by complete ones."""
+    return annual.annual_average_daily_traffic(_tables(spark, folder).repaired)
+
+
+def trend_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's monthly traffic split into trend, season and remainder."""
+    return trends.trend_decomposition(_tables(spark, folder).monthly_profile)
+
+
+def level_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of each site's history between lasting shifts of its level."""
+    return trends.level_segments(_tables(spark, folder).repaired)
+
+
+def joint_outages(spark: SparkSession, folder: str, min_days: int = 3) -> DataFrame:
+    """Sets of sites that are out on the same dates again and again."""
+    return outages.joint_outages(_tables(spark, folder).daily, min_days)
+
+
 # Saved tables ----------------------------------------------------------------
 
 

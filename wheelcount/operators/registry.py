@@ -7,6 +7,7 @@ is a small vectorized pandas UDF; everything else is joins and aggregates.
 
 from __future__ import annotations
 
+import logging
 import unicodedata
 
 import pandas as pd
@@ -14,6 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wheelcount.session import cut_lineage
+
+logger = logging.getLogger(__name__)
+
+#: A warning of unmatched names lists this many of them.
+NAMES_LISTED = 20
+
 
 def fold_name(text: str | None) -> str | None:
     """NFC, trim, collapse white space to one blank, then case-fold."""
@@ -38,20 +46,35 @@ def site_name_keys(sites: DataFrame) -> DataFrame:
     )
 
 
-def resolve_typed_names(sites: DataFrame, typed: DataFrame) -> DataFrame:
-    """Resolve a ``name`` column of typed names: one row per (name, matching site).
+def match_typed_names(sites: DataFrame, typed: DataFrame) -> DataFrame:
+    """One row per (``name`` of ``typed``, matching site); a name matching nothing gets a null ``site_id``.
 
-    A name matching nothing gets a null ``site_id``. The registry side is one
-    row per site, so the join broadcasts it once AQE sees its size.
+    The registry side is one row per site, so the join broadcasts it once AQE sees its size.
     """
     keyed = typed.select("name").distinct().withColumn("key", folded_name(F.col("name")))
     return keyed.join(site_name_keys(sites), "key", "left").select("name", "site_id").distinct()
 
 
+def resolve_typed_names(sites: DataFrame, typed: DataFrame) -> DataFrame:
+    """:func:`match_typed_names`, with a warning of names that match nothing before it returns.
+
+    So a misspelt name shows before any job is started for the sites found.
+    """
+    matches = cut_lineage(match_typed_names(sites, typed), sites.sparkSession)
+    unknown = [r["name"] for r in matches.where("site_id IS NULL").orderBy("name").limit(NAMES_LISTED + 1).collect()]
+    if unknown:
+        more = " and more" if len(unknown) > NAMES_LISTED else ""
+        logger.warning("no site is named %s%s", ", ".join(map(repr, unknown[:NAMES_LISTED])), more)
+    return matches
+
+
 def resolve_site_names(spark: SparkSession, sites: DataFrame, names: list[str]) -> DataFrame:
-    """One row per (name, matching site); a name matching nothing gets a null ``site_id``."""
-    typed = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string")
-    return resolve_typed_names(sites, typed)
+    """:func:`resolve_typed_names` for a list of names."""
+    return resolve_typed_names(sites, _typed(spark, names))
+
+
+def _typed(spark: SparkSession, names: list[str]) -> DataFrame:
+    return spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string")
 
 
 class UnknownSiteError(ValueError):
@@ -60,7 +83,7 @@ class UnknownSiteError(ValueError):
 
 def require_known_names(spark: SparkSession, sites: DataFrame, names: list[str]) -> DataFrame:
     """Resolve ``names`` and raise :class:`UnknownSiteError` listing every one that matches nothing."""
-    resolved = resolve_site_names(spark, sites, names)
+    resolved = match_typed_names(sites, _typed(spark, names))
     unknown = sorted(r["name"] for r in resolved.where(F.col("site_id").isNull()).collect())
     if unknown:
         raise UnknownSiteError(f"unknown sites: {', '.join(unknown)}")

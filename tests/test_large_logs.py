@@ -12,6 +12,18 @@ from wheelcount.plans import jobs, storage
 from wheelcount.sources.landed import read_landed
 
 
+def test_long_log_is_taken_in_thirty_steps(spark, scratch_folder):
+    of = site(1)
+    exports = [export(100 + n, of[3], dt.datetime(2030, 1, 1) + dt.timedelta(hours=n), "complete" if n % 20 == 0 else "failed") for n in range(65)]
+    records = [(of[3], e[0], 0, reading(of, e[2], 5)) for e in exports]
+    write_landed(spark, scratch_folder, [of], exports, records)
+    ingest = storage.IncrementalIngest(spark, scratch_folder, f"{scratch_folder}/table")
+    assert ingest.run() == 22  # steps of 3 fetches
+    progress = spark.read.parquet(ingest.progress_path)
+    assert sorted(r["export_id"] for r in progress.collect()) == [e[0] for e in exports]
+    assert_same_rows(rows_of(ingest.saved_hourly()), rows_of(jobs.hourly_readings(spark, scratch_folder)))
+
+
 def test_only_bad_records_keep_their_text_while_saved(spark, scratch_folder):
     of = site(1)
     # The second record is broken on purpose.

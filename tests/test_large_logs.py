@@ -34,3 +34,14 @@ def test_only_bad_records_keep_their_text_while_saved(spark, scratch_folder):
     assert_same_rows(rows_of(classified.select("line_no", "record")), [(0, None), (1, "no record")])
     assert_same_rows(rows_of(bad), [(1, 100, 1, "no record", "not_json")])
     classified.unpersist()
+
+
+def test_midnights_apart_keep_days_and_midnights(spark):
+    at = dt.datetime(2026, 5, 1)
+    rows = [(1, at, 3, 1, 2), (1, at, 4, 2, 2), (1, at + dt.timedelta(minutes=30), 5, 5, 0)]
+    rows += [(1, at + dt.timedelta(hours=h), h, h, 0) for h in range(1, 40) if h != 24]
+    hourly = jobs.hourly_ops.hourly_readings(spark.createDataFrame(rows, "site_id long, ts timestamp_ntz, total long, dir_a long, dir_b long"))
+    fewer = midnights_apart(hourly)
+    assert fewer.count() == 5
+    assert_same_rows(rows_of(daily_totals(fewer)), rows_of(daily_totals(hourly)))
+    assert_same_rows(rows_of(anchor_at_midnight(fewer)), rows_of(anchor_at_midnight(hourly)))

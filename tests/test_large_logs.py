@@ -45,3 +45,14 @@ def test_midnights_apart_keep_days_and_midnights(spark):
     assert fewer.count() == 5
     assert_same_rows(rows_of(daily_totals(fewer)), rows_of(daily_totals(hourly)))
     assert_same_rows(rows_of(anchor_at_midnight(fewer)), rows_of(anchor_at_midnight(hourly)))
+
+
+def test_late_hours_are_counted_without_a_join_by_hour(spark, scratch_folder):
+    of = site(1)
+    held = [(0, 9), (0, 4, 9), (3, 4, 9), (0, 3, 4, 5, 9)]
+    exports = [export(100 + n, of[3], dt.datetime(2030, 1, 1 + n)) for n in range(4)]
+    records = [(of[3], 100 + n, i, reading(of, dt.datetime(2029, 1, 1, h), 1)) for n, hours in enumerate(held) for i, h in enumerate(hours)]
+    late = jobs.late_published_hours(spark, write_landed(spark, scratch_folder, [of], exports, records))
+    hour = lambda h: dt.datetime(2029, 1, 1, h)
+    assert_same_rows(rows_of(late), sorted([(1, hour(3), 102, 2), (1, hour(4), 101, 1), (1, hour(5), 103, 3)], key=repr))
+    assert "LeftAnti" not in late._jdf.queryExecution().optimizedPlan().toString()

@@ -56,3 +56,14 @@ def test_late_hours_are_counted_without_a_join_by_hour(spark, scratch_folder):
     hour = lambda h: dt.datetime(2029, 1, 1, h)
     assert_same_rows(rows_of(late), sorted([(1, hour(3), 102, 2), (1, hour(4), 101, 1), (1, hour(5), 103, 3)], key=repr))
     assert "LeftAnti" not in late._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_long_joint_outages(spark, scratch_folder):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=n) for n in range(300)]
+    out = {1: 300, 2: 300, 3: 200, 4: 2}
+    totals = {s: {d: 0 if n < k else 7 for n, d in enumerate(days)} for s, k in out.items()}
+    found = jobs.joint_outages(spark, daily_feed(spark, scratch_folder, totals))
+    assert_same_rows(
+        rows_of(found),
+        [("1,2", 2, 300, 300, 1.0, days[0], days[299]), ("1,2,3", 3, 200, 300, round(200 / 300, 6), days[0], days[199])],
+    )

@@ -3,11 +3,14 @@
 A group is told by its dates: the sites out on all of them. So only sets of dates are sought,
 never sets of sites, of which a network-wide outage alone would give millions. Each pass cuts the
 date sets found last with the dates of every single site, in one join and two groupings.
+
+A date set may be long and meets every site that is out on any of its dates. So the joins carry
+a short digest in its place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelcount.session import cut_lineage
@@ -27,27 +30,30 @@ def joint_outages(daily: DataFrame, min_days: int = 3) -> DataFrame:
     shared = _date_sets(out.select(F.col("site_id").alias("of"), "date"), ["of"], min_days)
     found = new = cut_lineage(shared, spark)
     while not new.isEmpty():
-        dates = new.select(F.col("dates").alias("of"), F.explode("dates").alias("date"))
+        dates = new.select(_digest().alias("of"), F.explode("dates").alias("date"))
         cut = _date_sets(dates.join(out, "date"), ["of", "site_id"], min_days)
         new = cut_lineage(cut.join(found, "dates", "left_anti"), spark)
         found = cut_lineage(found.unionByName(new), spark)
 
-    members = (
-        found.select("dates", F.explode("dates").alias("date"))
+    found = found.select(_digest().alias("of"), "dates")
+    shared_days = (
+        found.select("of", F.size("dates").alias("size"), F.explode("dates").alias("date"))
         .join(out, "date")
-        .groupBy("dates", "site_id")
+        .groupBy("of", "size", "site_id")
         .agg(F.count(F.lit(1)).alias("days"))
-        .where(F.col("days") == F.size("dates"))
     )
-    groups = members.groupBy("dates").agg(F.sort_array(F.collect_list("site_id")).alias("members")).where(F.size("members") > 1)
+    members = shared_days.where("days = size").groupBy("of").agg(F.sort_array(F.collect_list("site_id")).alias("members"))
+    groups = cut_lineage(members.where(F.size("members") > 1), spark)
     any_days = (
-        groups.select("dates", F.explode("members").alias("site_id"))
+        groups.select("of", F.explode("members").alias("site_id"))
         .join(out, "site_id")
-        .groupBy("dates")
-        .agg(F.count_distinct("date").alias("any_days"))
+        .select("of", "date")
+        .distinct()
+        .groupBy("of")
+        .agg(F.count(F.lit(1)).alias("any_days"))
     )
     days = F.size("dates").cast("long")
-    return groups.join(any_days, "dates").select(
+    return groups.join(any_days, "of").join(found, "of").select(
         F.array_join(F.col("members").cast("array<string>"), ",").alias("site_ids"),
         F.size("members").alias("sites"),
         days.alias("days"),
@@ -58,6 +64,11 @@ def joint_outages(daily: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
+def _digest() -> Column:
+    """A key of 32 bytes for the set in ``dates``."""
+    return F.unhex(F.sha2(F.array_join(F.col("dates").cast("array<string>"), ","), 256))
+
+
 def _date_sets(rows: DataFrame, keys: list[str], min_days: int) -> DataFrame:
     """The different sets of ``min_days`` dates or more that the groups of ``rows`` have."""
     sets = rows.groupBy(*keys).agg(F.sort_array(F.collect_list("date")).alias("dates"))

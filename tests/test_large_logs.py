@@ -58,6 +58,49 @@ def test_late_hours_are_counted_without_a_join_by_hour(spark, scratch_folder):
     assert "LeftAnti" not in late._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _two_fetches(of, first_id, old, new):
+    """Three fetches of a site, of which the first is out of date, with ``hour: totals`` for the last two."""
+    start = dt.datetime(2030, 1, 1)
+    exports = [export(first_id + n, of[3], start + dt.timedelta(days=n)) for n in range(3)]
+    records = []
+    for export_id, hours in ((first_id, {h: [99] for h in range(9)}), (first_id + 1, old), (first_id + 2, new)):
+        rows = [reading(of, dt.datetime(2029, 1, 1, h), total) for h, totals in hours.items() for total in totals]
+        records += [(of[3], export_id, n, text) for n, text in enumerate(rows)]
+    return exports, records
+
+
+def test_revisions_compare_both_fetches_in_one_parse(spark, scratch_folder):
+    of = site(1)
+    # Hours: same, changed, only old, only new, other copies, a reading less, same in another order.
+    old = {0: [5], 1: [5], 2: [5], 4: [7, 7], 5: [3, 4], 6: [1, 2]}
+    new = {0: [5], 1: [6], 3: [5], 4: [7], 5: [4], 6: [2, 1]}
+    exports, records = _two_fetches(of, 100, old, new)
+    once = site(2)  # fetched once, so nothing to compare
+    exports.append(export(200, once[3], dt.datetime(2030, 1, 1)))
+    records.append((once[3], 200, 0, reading(once, dt.datetime(2029, 1, 1), 5)))
+    found = jobs.export_revisions(spark, write_landed(spark, scratch_folder, [of, once], exports, records))
+    hour = lambda h: dt.datetime(2029, 1, 1, h)
+    assert_same_rows(rows_of(found), [(1, hour(1), 101, 102, 5, 6), (1, hour(4), 101, 102, 14, 7), (1, hour(5), 101, 102, 7, 4)])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_no_revisions_without_a_second_fetch(spark, scratch_folder):
+    found = jobs.export_revisions(spark, daily_feed(spark, scratch_folder, {1: {dt.date(2025, 1, 1): 5}}))
+    assert found.collect() == []
+
+
+def test_revisions_of_a_site_registered_twice(spark, scratch_folder):
+    first, second = site(1), site(1, dataset="ds-other")
+    exports, records = _two_fetches(first, 100, {0: [5], 1: [5]}, {0: [6], 1: [5]})
+    more = _two_fetches(second, 200, {0: [6], 1: [5]}, {0: [6], 1: [8]})
+    folder = write_landed(spark, scratch_folder, [first, first, second], exports + more[0], records + more[1])
+    # Each old fetch is compared with each new one, and a repeated row of the registry repeats readings and results.
+    midnight, one = dt.datetime(2029, 1, 1), dt.datetime(2029, 1, 1, 1)
+    expected = 4 * [(1, midnight, 101, 102, 10, 12)] + 2 * [(1, midnight, 101, 102, 10, 6)] + 2 * [(1, midnight, 201, 202, 6, 12)]
+    expected += 2 * [(1, one, 101, 102, 10, 8)] + 2 * [(1, one, 201, 202, 5, 10)] + [(1, one, 201, 202, 5, 8)]
+    assert_same_rows(rows_of(jobs.export_revisions(spark, folder)), expected)
+
+
 def test_long_joint_outages(spark, scratch_folder):
     days = [dt.date(2025, 1, 1) + dt.timedelta(days=n) for n in range(300)]
     out = {1: 300, 2: 300, 3: 200, 4: 2}

export_revisions: compare both fetches of a site in one pass

Symptom: Over 5.1 million records (0.05 GB), export_revisions wrote 195 MB and read 300 MB of shuffle data.
Evidence: The texts of all records were shuffled to find their site's layout (105 MB). The records were then parsed and grouped twice, once for the older fetch and once for the newer one (90 MB).
Fix: Only the last two fetches are read and their layouts, two per site, are broadcast. Readings of both fetches are counted side by side in one aggregate, so the join of the two hourly tables is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1832 -> 766 s, shuffle 1.90 -> 0.86 GB, spill 0.10 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 68 -> 59 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 9764 -> 3572 s, shuffle 11.34 -> 5.04 GB, spill 0.13 -> 0.00 GB, read 2.22 -> 2.07 GB, longest task 64 -> 75 s, peak JVM execution memory of a task 839 -> 571 MB; with hot keys, at 1 GB of input CPU 1929 -> 773 s, shuffle 1.90 -> 0.86 GB, spill 0.10 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 72 -> 59 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -31,13 +31,17 @@ CLEAN_COLUMNS = ["site_id", "export_id", "line_no", "ts", "total", "dir_a", "dir
 QUARANTINE_COLUMNS = ["site_id", "export_id", "line_no", "record", "reason"]
 
 
-def site_records(feeds: LandedFeeds, current_only: bool = True) -> DataFrame:
+def site_records(feeds: LandedFeeds, current_only: bool = True, few_exports: bool = False) -> DataFrame:
     """Landed records tagged with their site and its layout.
 
     With ``current_only`` only the records of each registered dataset's
     export in force are kept; otherwise every export of a registered dataset.
+    Set ``few_exports`` if ``feeds`` names a fixed number of exports per dataset, however many
+    landed: their layouts are then broadcast, and the records' texts are not shuffled.
     """
     layouts = export_sites(feeds.sites, feeds.exports, current_only)
+    if few_exports:
+        layouts = F.broadcast(layouts)
     records = of_exports(feeds.records, layouts) if current_only else feeds.records
     return records.select("export_id", "line_no", "record").join(layouts, "export_id")
 
@@ -212,63 +216,66 @@ def _complete_good_readings(feeds: LandedFeeds) -> DataFrame:
     return good_records(classified).join(complete, "export_id")
 
 
+def _last_two_exports(feeds: LandedFeeds) -> DataFrame:
+    """Per registered site with two complete exports or more: ``site_id, old_export_id, new_export_id``."""
+    complete = feeds.exports.where(F.col("status") == "complete").join(
+        feeds.sites.select("dataset_code").distinct(), "dataset_code", "left_semi"
+    )
+    recent = Window.partitionBy("dataset_code").orderBy(
+        F.col("requested_at").desc(), F.col("export_id").desc()
+    )
+    last_two = complete.withColumn("recency", F.row_number().over(recent)).where(F.col("recency") <= 2)
+    pairs = last_two.groupBy("dataset_code").agg(
+        F.max(F.when(F.col("recency") == 2, F.col("export_id"))).alias("old_export_id"),
+        F.max(F.when(F.col("recency") == 1, F.col("export_id"))).alias("new_export_id"),
+    ).where(F.col("old_export_id").isNotNull())
+    return feeds.sites.select("site_id", "dataset_code").join(pairs, "dataset_code").drop("dataset_code")
+
+
 def export_revisions(feeds: LandedFeeds) -> DataFrame:
     """Hours whose published readings differ between a site's last two complete fetches.
 
     Per hour the readings of a fetch are compared as a multiset of
     ``(total, dir_a, dir_b)``; only hours present in both fetches appear.
     """
-    complete = feeds.exports.where(F.col("status") == "complete").join(
-        feeds.sites.select("dataset_code").distinct(), "dataset_code", "left_semi"
+    pairs = _last_two_exports(feeds)
+    # One row per site, unless the registry repeats it: then each old fetch is compared with each new one.
+    # Held as a local table, as the steps below read it several times.
+    compared = feeds.sites.sparkSession.createDataFrame(
+        pairs.join(pairs.select("site_id", F.col("new_export_id").alias("later_id")), "site_id").toArrow(),
+        "site_id long, old_export_id long, new_export_id long, later_id long",
     )
-    recent = Window.partitionBy("dataset_code").orderBy(
-        F.col("requested_at").desc(), F.col("export_id").desc()
+    sides = compared.select("site_id", "old_export_id", "later_id").distinct().select(
+        "*", F.explode(F.array("old_export_id", "later_id")).alias("export_id")
     )
-    last_two = (
-        complete.withColumn("recency", F.row_number().over(recent))
-        .where(F.col("recency") <= 2)
-        .select("export_id", "dataset_code", "recency")
+    chosen = LandedFeeds(
+        feeds.sites,
+        feeds.exports.join(sides.select("export_id"), "export_id", "left_semi"),
+        of_exports(feeds.records, sides),
     )
-    pair_exports = last_two.groupBy("dataset_code").agg(
-        F.max(F.when(F.col("recency") == 1, F.col("export_id"))).alias("new_export_id"),
-        F.max(F.when(F.col("recency") == 2, F.col("export_id"))).alias("old_export_id"),
-    ).where(F.col("old_export_id").isNotNull())
-    readings = good_records(
-        classify(
-            site_records(
-                LandedFeeds(
-                    feeds.sites,
-                    feeds.exports.join(last_two.select("export_id"), "export_id", "left_semi"),
-                    feeds.records,
-                ),
-                current_only=False,
-            )
+    readings = good_records(classify(site_records(chosen, current_only=False, few_exports=True)))
+    # Both fetches are counted side by side, so each record is parsed once and copies collapse before the shuffle.
+    hour = ["site_id", "old_export_id", "later_id", "ts"]
+    distinct_readings = (
+        readings.join(F.broadcast(sides), ["site_id", "export_id"])
+        .groupBy(*hour, *MEASURES)
+        .agg(
+            F.count(F.when(F.col("export_id") == F.col("old_export_id"), F.lit(1))).alias("old_copies"),
+            F.count(F.when(F.col("export_id") == F.col("later_id"), F.lit(1))).alias("new_copies"),
         )
     )
-    # Copies of one reading collapse to a count first, so an hour's list holds its distinct readings only.
-    distinct_readings = readings.groupBy("site_id", "export_id", "ts", *MEASURES).agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    per_hour = distinct_readings.groupBy("site_id", "export_id", "ts").agg(
-        F.sort_array(F.collect_list(F.struct(*MEASURES, "copies"))).alias("readings"),
-        F.sum(F.col("total") * F.col("copies")).alias("hour_total"),
+    # A sum stays null if the fetch lacks the hour.
+    per_hour = distinct_readings.groupBy(*hour).agg(
+        F.max(F.col("old_copies") != F.col("new_copies")).alias("differs"),
+        *[
+            F.sum(F.when(F.col(f"{side}_copies") > 0, F.col("total") * F.col(f"{side}_copies"))).alias(f"{side}_total")
+            for side in ("old", "new")
+        ],
     )
-    sites = feeds.sites.select("site_id", "dataset_code").join(pair_exports, "dataset_code")
-    old = per_hour.join(
-        sites.select("site_id", F.col("old_export_id").alias("export_id"), "old_export_id", "new_export_id"),
-        ["site_id", "export_id"],
-    ).select("site_id", "ts", "old_export_id", "new_export_id",
-             F.col("readings").alias("old_readings"), F.col("hour_total").alias("old_total"))
-    new = per_hour.join(
-        sites.select("site_id", F.col("new_export_id").alias("export_id")),
-        ["site_id", "export_id"],
-    ).select("site_id", "ts", F.col("readings").alias("new_readings"),
-             F.col("hour_total").alias("new_total"))
     return (
-        old.join(new, ["site_id", "ts"])
-        .where(F.col("old_readings") != F.col("new_readings"))
-        .select("site_id", "ts", "old_export_id", "new_export_id",
-                F.col("old_total").cast("long"), F.col("new_total").cast("long"))
+        per_hour.where(F.col("differs") & F.col("old_total").isNotNull() & F.col("new_total").isNotNull())
+        .join(F.broadcast(compared), ["site_id", "old_export_id", "later_id"])
+        .select("site_id", "ts", "old_export_id", "new_export_id", "old_total", "new_total")
     )
 
 

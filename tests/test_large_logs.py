@@ -6,6 +6,7 @@ import datetime as dt
 
 from builders import daily_feed, export, reading, site, write_landed
 from conftest import assert_same_rows, rows_of
+from wheelcount.functions.calendar import with_hour_calendar
 from wheelcount.operators.daily import anchor_at_midnight, daily_totals, midnights_apart
 from wheelcount.operators.exports import loaded_exports
 from wheelcount.plans import jobs, storage
@@ -58,6 +59,25 @@ def test_late_hours_are_counted_without_a_join_by_hour(spark, scratch_folder):
     assert "LeftAnti" not in late._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_anchored_days_parse_each_record_once(spark, scratch_folder):
+    folder = daily_feed(spark, scratch_folder, {1: {dt.date(2025, 1, 1): 5, dt.date(2025, 1, 2): 6}}, hour=0)
+    anchored = jobs.anchor_at_midnight(spark, folder)
+    assert [(r["dayofyear"], r["total"], r["day"]) for r in anchored.orderBy("dayofyear").collect()] == [(1, 5, 1), (2, 6, 2)]
+    assert anchored._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_anchored_days_of_odd_rows(spark):
+    midnight, noon = dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 1, 12)
+    # Site 1 has a repeated midnight reading, site 2 none. A row without site or time has no midnight to match.
+    rows = [(1, midnight, 3), (1, midnight, 3), (1, noon, 4), (2, noon, 5), (None, midnight, 6), (3, None, 7), (4, midnight, None)]
+    hourly = with_hour_calendar(spark.createDataFrame([(*r, 0, 0) for r in rows], "site_id long, ts timestamp_ntz, total long, dir_a long, dir_b long"))
+    found = anchor_at_midnight(hourly).select("site_id", "dayofyear", "total", "ts", "day_name", "dayofyear_float")
+    at_midnight, absent = (midnight, "Friday", 121.0), (None, None, None)
+    expected = [(1, 121, 10, *at_midnight), (1, 121, 10, *at_midnight), (2, 121, 5, *absent)]
+    expected += [(None, 121, 6, *absent), (3, None, 7, *absent), (4, 121, None, *at_midnight)]
+    assert_same_rows(rows_of(found), sorted(expected, key=repr))
+
+
 def _two_fetches(of, first_id, old, new):
     """Three fetches of a site, of which the first is out of date, with ``hour: totals`` for the last two."""
     start = dt.datetime(2030, 1, 1)

anchor_at_midnight: read the hourly table once

Symptom: Over 5.1 million records (0.05 GB), anchor_at_midnight took 1944 CPU seconds per GB, and its CPU time grew faster than the records.
Evidence: The daily sums and the midnight readings each parsed all records. The midnight branch was the dearer one, with 61 of 102 seconds of CPU time in the tasks that parse.
Fix: The midnight readings are gathered in the same aggregate as the daily sums, instead of a join of two copies of the hourly table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1635 -> 800 s, shuffle 0.83 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.25 GB, longest task 116 -> 69 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8697 -> 3436 s, shuffle 5.94 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.49 GB, longest task 144 -> 62 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 1504 -> 787 s, shuffle 0.83 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.25 GB, longest task 117 -> 60 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -50,22 +50,20 @@ def midnights_apart(hourly: DataFrame) -> DataFrame:
 
 
 def anchor_at_midnight(hourly: DataFrame) -> DataFrame:
-    """Daily sums joined (left) to that day's midnight readings for their attributes.
+    """Daily sums beside that day's midnight readings, which give its attributes.
 
     ``k`` midnight readings give ``k`` copies of the day; none gives one row
     with null ``ts``, ``weekday``, ``day_name``, ``day``, ``month`` and
     ``dayofyear_float``.
     """
-    sums = hourly.groupBy("site_id", "year", "dayofyear").agg(
-        *[F.sum(m).alias(m) for m in MEASURES]
-    )
-    midnight = hourly.where(F.col("hour") == 0).select(
-        "site_id", "year", "dayofyear", "ts", "weekday", "day_name", "day", "month", "dayofyear_float"
-    )
-    return sums.join(midnight, ["site_id", "year", "dayofyear"], "left").select(
-        "site_id", "year", "dayofyear", *MEASURES,
-        "ts", "weekday", "day_name", "day", "month", "dayofyear_float",
+    attributes = ["ts", "weekday", "day_name", "day", "month", "dayofyear_float"]
+    # Gathered beside the sums, so the hourly table is computed once. A list holds one hour of one day.
+    is_midnight = (F.col("hour") == 0) & F.col("site_id").isNotNull()
+    days = hourly.groupBy("site_id", "year", "dayofyear").agg(
+        *[F.sum(m).alias(m) for m in MEASURES],
+        F.collect_list(F.when(is_midnight, F.struct(*attributes))).alias("midnights"),
     )
+    return days.select("site_id", "year", "dayofyear", *MEASURES, F.inline_outer("midnights"))
 
 
 def repaired_site_ids(sites: DataFrame) -> DataFrame:
